@@ -2,11 +2,11 @@
 
 The search never reshuffles the whole graph state per hop.  The distinct non-null arcs are
 persisted once; each hop joins only the current frontier to them, drops vertices already seen
-with an anti join, and persists the new frontier.  A frontier whose row count is at most
+with an anti join, and checkpoints the new frontier.  A frontier whose row count is at most
 ``broadcast_rows`` is broadcast, so the arcs are scanned in place without a shuffle; a larger
 one is joined by shuffle, where adaptive execution splits the partitions of hot vertices.
-Every ``checkpoint_every`` hops the rows found so far go to the reliable checkpoint folder so
-that recovery after a lost executor never replays more than a few hops.
+Frontiers live in the reliable checkpoint folder, so recovery after a lost executor never
+replays an earlier hop.
 
 Semantics shared by every search here: edges run ``name`` to ``friend``; a row with a null
 endpoint adds no edge; a source is seeded only if it occurs as a ``name`` value (even on a row
@@ -22,8 +22,8 @@ from hopgraph.session import checkpoint_now, persist_now
 
 # Largest frontier, in rows, that is broadcast to the arc scan instead of shuffled.
 BROADCAST_ROWS = 1_000_000
-# Hops between reliable checkpoints of the rows found so far.
-CHECKPOINT_EVERY = 8
+# Levels kept as separate tables before they are merged into one.
+COMPACT_EVERY = 8
 
 
 def reverse_edges(edges: DataFrame, src: str = "name", dst: str = "friend") -> DataFrame:
@@ -59,7 +59,7 @@ def frontier_search(
     keys: tuple[str, ...] = (),
     limit_col: str | None = None,
     broadcast_rows: int = BROADCAST_ROWS,
-    checkpoint_every: int = CHECKPOINT_EVERY,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Fewest hops from the ``start`` vertices, which lie at ``first_distance``.
 
@@ -68,15 +68,17 @@ def frontier_search(
     stops expanding once its distance reaches its limit (a null limit never stops).  The search
     ends when no frontier is left or ``max_distance`` is reached.  Returns ``keys + (name,
     distance)``, written to the reliable checkpoint folder.
+
+    Every frontier is checkpointed, so each hop's plan reads finished tables instead of
+    replaying (and re-describing) all earlier hops; every ``compact_every`` hops the levels found
+    so far are merged into one table so that long chains keep the plan small.
     """
     key_cols = list(keys)
     vertex_cols = key_cols + ["name"]
     carried = [limit_col] if limit_col else []
 
-    frontier, size = persist_now(start.select(*vertex_cols, *carried).distinct())
+    frontier, size = checkpoint_now(start.select(*vertex_cols, *carried).distinct())
     levels = [frontier.select(*vertex_cols, F.lit(first_distance).alias("distance"))]
-    held = [frontier]
-    found = None  # checkpointed rows of earlier hops
     distance = first_distance
     while size > 0 and (max_distance is None or distance < max_distance):
         distance += 1
@@ -89,20 +91,13 @@ def frontier_search(
             .select(*key_cols, F.col("friend").alias("name"), *carried)
             .distinct()
         )
-        seen = _union_all(([found] if found is not None else []) + levels).select(*vertex_cols)
-        fresh = reached.join(seen, vertex_cols, "left_anti")
-        frontier, size = persist_now(fresh)
-        held.append(frontier)
+        seen = _union_all(levels).select(*vertex_cols)
+        frontier, size = checkpoint_now(reached.join(seen, vertex_cols, "left_anti"))
         levels.append(frontier.select(*vertex_cols, F.lit(distance).alias("distance")))
-        if checkpoint_every and (distance - first_distance) % checkpoint_every == 0:
-            found, _ = checkpoint_now(_union_all(([found] if found is not None else []) + levels))
-            levels = []
-            for df in held[:-1]:
-                df.unpersist()
-            held = held[-1:]
-    result, _ = checkpoint_now(_union_all(([found] if found is not None else []) + levels))
-    for df in held:
-        df.unpersist()
+        if compact_every and len(levels) > compact_every:
+            merged, _ = checkpoint_now(_union_all(levels))
+            levels = [merged]
+    result, _ = checkpoint_now(_union_all(levels))
     return result.select(*vertex_cols, F.col("distance").cast("int").alias("distance"))
 
 

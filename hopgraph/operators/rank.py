@@ -5,7 +5,11 @@ of vertices without out-edges (their mass is spread evenly).  Each iteration is
 the contributions are a join of the edges with the current ranks and a grouped sum (combined
 map-side, so a hub's in-edges cross the shuffle as partial sums).  The previous rank rides along
 in the same row, so the convergence test needs no extra join; S and the largest relative change
-come back as a single aggregate row.
+come back as a single aggregate row.  Every iteration's table is checkpointed: it reads the
+previous one twice, so without a cut the plan would double in size each iteration.
+
+Iteration stops when no rank moves by more than ``tolerance`` relative to itself; the distance to
+the exact solution is then at most about ``tolerance * d / (1 - d)``.
 """
 
 from __future__ import annotations
@@ -15,15 +19,13 @@ from pyspark.sql import functions as F
 
 from hopgraph.session import checkpoint_now, persist_now
 
-# Iterations between reliable checkpoints of the rank table.
-CHECKPOINT_EVERY = 10
 
 
 def page_rank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-7,
     max_iterations: int = 500,
 ) -> DataFrame:
     """``(vertex, rank)`` for every row of ``vertices`` (column ``vertex``).
@@ -43,7 +45,7 @@ def page_rank(
     ranks, _ = persist_now(table.select("vertex", "out", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(F.col("out") == 0).agg(F.sum("rank")).first()[0] or 0.0
     held = [ranks]
-    for i in range(1, max_iterations + 1):
+    for _ in range(max_iterations):
         spread = (1.0 - damping) / n + damping * dangling / n
         contrib = (
             links.join(ranks.where(F.col("out") > 0), links.src == ranks.vertex)
@@ -56,10 +58,7 @@ def page_rank(
             (F.lit(spread) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("previous"),
         )
-        if CHECKPOINT_EVERY and i % CHECKPOINT_EVERY == 0:
-            nxt, _ = checkpoint_now(nxt)
-        else:
-            nxt, _ = persist_now(nxt)
+        nxt, _ = checkpoint_now(nxt)
         stats = nxt.agg(
             F.sum(F.when(F.col("out") == 0, F.col("rank"))).alias("dangling"),
             F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")).alias("change"),

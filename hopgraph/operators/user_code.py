@@ -1,20 +1,27 @@
 """User functions per value, per row, per group and per partition, with declared output schemas.
 
 User code runs in Python workers on Arrow batches: a per-value function receives a whole column
-batch as a pandas Series, and row, partition and group functions receive pandas DataFrames.
+batch as a pandas Series, row and partition functions receive pandas DataFrames, and group folds
+receive Arrow tables.
 Nothing here sends rows to the Spark driver.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Functions of this package are shipped to Python workers by value, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules["hopgraph"])
+
 # Python's "." also matches \r, U+0085, U+2028 and U+2029, so the link pattern spells out the
 # line terminators that end a link.
 PY_LINK_PATTERN = re.compile(r"(?<=\[\[)([^\n\r\u0085\u2028\u2029]*?)(?=\])")
@@ -68,43 +75,52 @@ def map_partitions(
 
 
 def grouped_fold(
-    df: DataFrame, key: str, fold: Callable[[pd.DataFrame], pd.DataFrame], schema: str | StructType
+    df: DataFrame, key: str, fold: Callable[[pa.Table], pa.Table], schema: str | StructType
 ) -> DataFrame:
     """Fold all rows sharing ``key`` into one row with user code, over the whole table.
 
-    ``fold`` receives rows of the output schema, possibly of several keys, and returns one row
-    per key; it must also accept its own output rows, so it is applied first within each batch
-    (a map-side combine, no shuffle) and then once per key over those partial rows.  A hot key
-    thus reaches its final group as one partial row per batch instead of all its input rows.
+    ``fold`` receives an Arrow table of the output schema, possibly holding several keys, and
+    returns one row per key; it must also accept its own output rows.  It is applied first
+    within each batch (a map-side combine, no shuffle) and then once per key over those partial
+    rows, so a hot key reaches its final group as one partial row per batch instead of all its
+    input rows.
     """
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield fold(batch)
+            yield from fold(pa.Table.from_batches([batch])).to_batches()
 
-    partials = df.mapInPandas(partial, schema)
-    return partials.groupBy(key).applyInPandas(fold, schema)
+    partials = df.mapInArrow(partial, schema)
+    return partials.groupBy(key).applyInArrow(fold, schema)
 
 
-def fold_state_rows(rows: pd.DataFrame) -> pd.DataFrame:
+def fold_state_rows(rows: pa.Table) -> pa.Table:
     """Traversal-state fold: lists concatenated, least distance, greatest status, per name."""
-
-    def concat(lists: pd.Series) -> list:
-        out: list = []
-        for lst in lists:
-            if lst is not None:
-                out.extend(lst)
-        return out
-
-    grouped = rows.groupby("name", dropna=False, sort=False)
-    folded = grouped.agg(
-        connections=("connections", concat),
-        distance=("distance", "min"),
-        status=("status", "max"),
-    ).reset_index()
-    folded["distance"] = [None if pd.isna(d) else int(d) for d in folded["distance"]]
-    folded["status"] = [None if pd.isna(s) else int(s) for s in folded["status"]]
-    return folded[["name", "connections", "distance", "status"]]
+    folded: dict = {}
+    for name, lst, dist, status in zip(
+        rows.column("name").to_pylist(),
+        rows.column("connections").to_pylist(),
+        rows.column("distance").to_pylist(),
+        rows.column("status").to_pylist(),
+    ):
+        acc = folded.get(name)
+        if acc is None:
+            acc = folded[name] = [[], None, None]
+        if lst is not None:
+            acc[0].extend(lst)
+        if dist is not None and (acc[1] is None or dist < acc[1]):
+            acc[1] = dist
+        if status is not None and (acc[2] is None or status > acc[2]):
+            acc[2] = status
+    names = list(folded)
+    return pa.table(
+        {
+            "name": pa.array(names, pa.string()),
+            "connections": pa.array([folded[n][0] for n in names], pa.list_(pa.string())),
+            "distance": pa.array([folded[n][1] for n in names], pa.int32()),
+            "status": pa.array([folded[n][2] for n in names], pa.int32()),
+        }
+    )
 
 
 def both_directions_batch(rows: pd.DataFrame) -> pd.DataFrame:

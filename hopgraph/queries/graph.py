@@ -11,10 +11,14 @@ from hopgraph.operators import adjacency as adj
 from hopgraph.operators import hops, sketches, user_code
 from hopgraph.operators.components import weak_components as components_of
 from hopgraph.operators.traversal import bfs_seed as seed_state
+from hopgraph.plans.hop_jobs import DISTANCE_SCHEMA
 from hopgraph.plans.hop_jobs import round_status_counts as status_counts
 from hopgraph.plans.hop_jobs import round_trace
 from hopgraph.plans.table_jobs import edge_rejects as edge_rejects_of
-from hopgraph.session import read_table
+from hopgraph.plans.table_jobs import write_quarantine
+from hopgraph.plans.incremental import apply_edge_loads, apply_loads_to_distances
+from hopgraph.session import read_table, work_dir
+from hopgraph.sources.csv_files import read_csv_strings, write_csv
 
 # The hub handle, present at every scale; the default source of the graph queries.
 HUB = "quill_daily"
@@ -342,8 +346,8 @@ SELECT name, friend, CASE WHEN friend IS NOT NULL THEN [friend] END AS friends F
 
 
 def edge_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Edge rows with a missing endpoint."""
-    return edge_rejects_of(_edges(spark, folder))
+    """Edge rows with a missing endpoint, from the quarantine table they are written to."""
+    return write_quarantine(edge_rejects_of(_edges(spark, folder)), work_dir(spark, "edge-rejects"))
 
 
 EDGE_REJECTS_SQL = """
@@ -392,3 +396,22 @@ def approx_out_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def reach_size_estimate(spark: SparkSession, folder: str, max_hops: int = 3) -> DataFrame:
     """Estimated number of vertices each name reaches within ``max_hops``."""
     return sketches.reach_size_estimate(_edges(spark, folder), max_hops)
+
+
+def distance_csv_sink(spark: SparkSession, folder: str, source: str = HUB, max_hops: int = 3) -> DataFrame:
+    """Hop distances written twice as headerless CSV into one folder, the second run replacing the first."""
+    out = work_dir(spark, "distances-csv")
+    distances = hops.hop_distances(_edges(spark, folder), source, max_hops)
+    write_csv(distances, out, header=False)
+    write_csv(distances, out, header=False)
+    return read_csv_strings(spark, out, header=False, schema=DISTANCE_SCHEMA)
+
+
+def incremental_edge_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The adjacency table after applying every edge load in order to an empty store."""
+    return apply_edge_loads(_edges(spark, folder), work_dir(spark, "edge-loads"))
+
+
+def incremental_hop_distances(spark: SparkSession, folder: str, source: str = HUB, max_hops: int = 3) -> DataFrame:
+    """Hop distances kept current load by load, after the last load."""
+    return apply_loads_to_distances(_edges(spark, folder), work_dir(spark, "load-distances"), source, max_hops)
