@@ -28,10 +28,22 @@ PY_LINK_PATTERN = re.compile(r"(?<=\[\[)([^\n\r\u0085\u2028\u2029]*?)(?=\])")
 
 
 def links_in_text(text: str | None) -> list[str]:
-    """Every wiki link in ``text``, left to right; no text gives no links."""
+    """Every wiki link in ``text``, left to right; no text gives no links.
+
+    Matches are found as a standard regex find does: after an empty match the next search starts
+    one character later, so no second match can begin where an empty one stood.
+    """
     if text is None:
         return []
-    return PY_LINK_PATTERN.findall(text)
+    found = []
+    pos = 0
+    while pos <= len(text):
+        m = PY_LINK_PATTERN.search(text, pos)
+        if m is None:
+            break
+        found.append(m.group(1))
+        pos = m.end() if m.end() > m.start() else m.end() + 1
+    return found
 
 
 def scalar_udf(fn: Callable, return_type: str) -> Callable[..., Column]:

@@ -21,6 +21,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
     )
@@ -31,6 +32,14 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def scratch(spark) -> str:
+    """A fresh folder under the session's checkpoint folder for tables a test writes."""
+    from hopgraph.session import work_dir
+
+    return work_dir(spark, "test")
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
