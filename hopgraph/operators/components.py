@@ -15,10 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.session import checkpoint_now, persist_now
-
-# Rounds between reliable checkpoints of the edge set.
-CHECKPOINT_EVERY = 3
+from hopgraph.session import checkpoint_now
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:
@@ -45,6 +42,26 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     return to_min.unionByName(own).distinct()
 
 
+def _is_star_forest(pairs: DataFrame) -> bool:
+    """True when every ``hi`` has exactly one partner and no ``lo`` is itself a ``hi``.
+
+    Then every component is a star around its least vertex, which is the algorithm's fixed point.
+    One grouped aggregate decides it: per vertex, the number of pairs it leads and whether it
+    is ever a partner.
+    """
+    roles = pairs.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("hi").alias("v"), F.lit(1).alias("leads"), F.lit(0).alias("partner")),
+                F.struct(F.col("lo").alias("v"), F.lit(0).alias("leads"), F.lit(1).alias("partner")),
+            )
+        ).alias("r")
+    ).select("r.*")
+    per_vertex = roles.groupBy("v").agg(F.sum("leads").alias("leads"), F.max("partner").alias("partner"))
+    bad = per_vertex.where((F.col("leads") > 1) | ((F.col("leads") >= 1) & (F.col("partner") == 1)))
+    return bad.isEmpty()
+
+
 def weak_components(edges: DataFrame, src: str = "name", dst: str = "friend") -> DataFrame:
     """``(name, component)`` for every non-null handle; the label is the component's least handle."""
     vertices = (
@@ -60,26 +77,13 @@ def weak_components(edges: DataFrame, src: str = "name", dst: str = "friend") ->
         )
         .distinct()
     )
-    pairs, size = persist_now(pairs)
-    held = [pairs]
-    rounds = 0
-    while True:
-        rounds += 1
-        step = _small_star(_large_star(pairs))
-        if CHECKPOINT_EVERY and rounds % CHECKPOINT_EVERY == 0:
-            step, new_size = checkpoint_now(step)
-        else:
-            step, new_size = persist_now(step)
-        held.append(step)
-        unchanged = new_size == size and step.join(pairs, ["hi", "lo"], "left_anti").isEmpty()
-        for df in held[:-1]:
-            df.unpersist()
-        held = held[-1:]
-        pairs, size = step, new_size
-        if unchanged:
-            break
-    # At the fixed point each "hi" has exactly one partner, the least vertex of its component.
-    labels = pairs.groupBy("hi").agg(F.min("lo").alias("component"))
+    # Each round reads the previous edge set several times, so every round is checkpointed: a
+    # merely persisted chain would still be analysed as a plan that grows six-fold per round.
+    pairs, _ = checkpoint_now(pairs)
+    while not _is_star_forest(pairs):
+        pairs, _ = checkpoint_now(_small_star(_large_star(pairs)))
+    # In a star forest each "hi" has exactly one partner, the least vertex of its component.
+    labels = pairs.select("hi", F.col("lo").alias("component"))
     return vertices.join(labels, vertices.name == labels.hi, "left").select(
         "name", F.coalesce(F.col("component"), F.col("name")).alias("component")
     )

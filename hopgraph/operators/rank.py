@@ -25,7 +25,7 @@ def page_rank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-6,
     max_iterations: int = 500,
 ) -> DataFrame:
     """``(vertex, rank)`` for every row of ``vertices`` (column ``vertex``).

@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 from hopgraph.functions.arrays import empty_string_array
 from hopgraph.functions.choice import if_else, typed_null
 from hopgraph.operators.adjacency import adjacency_set
-from hopgraph.session import checkpoint_now, persist_now
+from hopgraph.session import checkpoint_now
 
 PENDING, READY, DONE = 0, 1, 2
 STATE_COLUMNS = ("name", "connections", "distance", "status")
-# Rounds between reliable checkpoints while advancing.
-CHECKPOINT_EVERY = 4
 
 
 def bfs_seed(edges: DataFrame, source: str, source_distance: int | None = 0) -> DataFrame:
@@ -67,35 +65,18 @@ def bfs_round(state: DataFrame, round_number: int) -> DataFrame:
     return bfs_merge(bfs_expand(state, round_number).unionByName(bfs_settle(state)))
 
 
-def bfs_advance(
-    state: DataFrame,
-    rounds: int = 3,
-    first_round: int = 1,
-    *,
-    on_round=None,
-    checkpoint_every: int = CHECKPOINT_EVERY,
-) -> DataFrame:
+def bfs_advance(state: DataFrame, rounds: int = 3, first_round: int = 1, *, on_round=None) -> DataFrame:
     """Run ``rounds`` rounds numbered from ``first_round``; returns the state after the last one.
 
-    Each round is persisted so the next one reads it instead of replaying the plan, and every
-    ``checkpoint_every`` rounds the state is written to the reliable checkpoint folder.
+    A round reads the previous state twice (expansion and carry-over), so each round's state is
+    checkpointed; the next round then reads a finished table and the plan never doubles.
     ``on_round(round_number, state)`` is called after each round, e.g. to save it.
     """
     current = state.select(*STATE_COLUMNS)
-    held = []
     for i in range(first_round, first_round + rounds):
-        step = bfs_round(current, i)
-        if checkpoint_every and (i - first_round + 1) % checkpoint_every == 0:
-            step, _ = checkpoint_now(step)
-            for df in held:
-                df.unpersist()
-            held = []
-        else:
-            step, _ = persist_now(step)
-            held.append(step)
+        current, _ = checkpoint_now(bfs_round(current, i))
         if on_round is not None:
-            on_round(i, step)
-        current = step
+            on_round(i, current)
     if rounds <= 0:
         current = bfs_merge(current)
     return current

@@ -50,7 +50,7 @@ def top_linked_titles(counts: DataFrame, k: int = 10) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "link", "pages")
 
 
-def link_rank(pages: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def link_rank(pages: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """``(vertex, rank)`` over all titles and link targets, edges the distinct (title, link) pairs."""
     vertices = pages.select(F.col("title").alias("vertex")).unionByName(links.select(F.col("link").alias("vertex")))
     edges = links.select(F.col("title").alias("src"), F.col("link").alias("dst"))
