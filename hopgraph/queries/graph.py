@@ -9,6 +9,7 @@ from hopgraph.functions.arrays import to_array as to_array_column
 from hopgraph.functions.choice import if_else as if_else_column
 from hopgraph.operators import adjacency as adj
 from hopgraph.operators import hops, sketches, user_code
+from hopgraph.operators.components import component_sizes as components_sized
 from hopgraph.operators.components import weak_components as components_of
 from hopgraph.operators.traversal import bfs_seed as seed_state
 from hopgraph.plans.hop_jobs import DISTANCE_SCHEMA
@@ -135,6 +136,44 @@ SELECT vertex AS name, label AS component FROM lab
 """
 
 
+def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Vertices and distinct undirected edges of every weakly connected component, largest first."""
+    return components_sized(_edges(spark, folder))
+
+
+COMPONENT_SIZES_SQL = f"""
+WITH lab AS ({WEAK_COMPONENTS_SQL}),
+e AS (SELECT DISTINCT LEAST(name, friend) AS a, GREATEST(name, friend) AS b FROM friend_edges
+      WHERE name IS NOT NULL AND friend IS NOT NULL AND name <> friend),
+ec AS (SELECT lab.component, CAST(COUNT(*) AS BIGINT) AS edges FROM e JOIN lab ON lab.name = e.a GROUP BY lab.component)
+SELECT v.component, v.vertices, COALESCE(ec.edges, 0) AS edges
+FROM (SELECT component, CAST(COUNT(*) AS BIGINT) AS vertices FROM lab GROUP BY component) v
+LEFT JOIN ec ON ec.component = v.component
+"""
+
+# A moment inside the data's time span, the default cut-off of point-in-time searches.
+AS_OF = "2026-04-01 00:00:00"
+
+
+def hop_distances_as_of(
+    spark: SparkSession, folder: str, source: str = HUB, max_hops: int = 3, as_of: str = AS_OF
+) -> DataFrame:
+    """Bounded hop distances over only the edges added at or before ``as_of`` (rows without a time excluded)."""
+    edges = _edges(spark, folder).where(F.col("added_at") <= F.to_timestamp(F.lit(as_of)))
+    return hops.hop_distances(edges, source, max_hops)
+
+
+HOP_DISTANCES_AS_OF_SQL = f"""
+WITH RECURSIVE e AS (SELECT name, friend FROM friend_edges WHERE added_at <= TIMESTAMP '{AS_OF}'),
+walk(name, hops) AS (
+  SELECT DISTINCT name, 0 FROM e WHERE name = 'quill_daily'
+  UNION
+  SELECT e.friend, w.hops + 1 FROM walk w JOIN e ON e.name = w.name
+  WHERE w.hops < 3 AND e.friend IS NOT NULL)
+SELECT name, CAST(MIN(hops) AS INTEGER) AS distance FROM walk GROUP BY name
+"""
+
+
 def hop_distances_table(spark: SparkSession, folder: str, source: str = HUB, max_hops: int = 3) -> DataFrame:
     """Bounded hop distances from ``source`` over the edge table."""
     return hops.hop_distances(_edges(spark, folder), source, max_hops)

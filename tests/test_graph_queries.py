@@ -15,6 +15,8 @@ CASES = [
     (q.sink_vertices, q.SINK_VERTICES_SQL),
     (q.top_out_degree, q.TOP_OUT_DEGREE_SQL),
     (q.weak_components, q.WEAK_COMPONENTS_SQL),
+    (q.component_sizes, q.COMPONENT_SIZES_SQL),
+    (q.hop_distances_as_of, q.HOP_DISTANCES_AS_OF_SQL),
     (q.hop_distances_table, q.HOP_DISTANCES_SQL),
     (q.full_reachability, q.FULL_REACHABILITY_SQL),
     (q.reverse_hops, q.REVERSE_HOPS_SQL),
