@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.session import checkpoint_now
+from hopgraph.session import cut_lineage
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:
@@ -79,9 +79,9 @@ def weak_components(edges: DataFrame, src: str = "name", dst: str = "friend") ->
     )
     # Each round reads the previous edge set several times, so every round is checkpointed: a
     # merely persisted chain would still be analysed as a plan that grows six-fold per round.
-    pairs, _ = checkpoint_now(pairs)
+    pairs = cut_lineage(pairs)
     while not _is_star_forest(pairs):
-        pairs, _ = checkpoint_now(_small_star(_large_star(pairs)))
+        pairs = cut_lineage(_small_star(_large_star(pairs)))
     # In a star forest each "hi" has exactly one partner, the least vertex of its component.
     labels = pairs.select("hi", F.col("lo").alias("component"))
     return vertices.join(labels, vertices.name == labels.hi, "left").select(

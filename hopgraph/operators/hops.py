@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.session import checkpoint_now, persist_now
+from hopgraph.session import checkpoint_now, cut_lineage, persist_now
 
 # Largest frontier, in rows, that is broadcast to the arc scan instead of shuffled.
 BROADCAST_ROWS = 1_000_000
@@ -95,9 +95,8 @@ def frontier_search(
         frontier, size = checkpoint_now(reached.join(seen, vertex_cols, "left_anti"))
         levels.append(frontier.select(*vertex_cols, F.lit(distance).alias("distance")))
         if compact_every and len(levels) > compact_every:
-            merged, _ = checkpoint_now(_union_all(levels))
-            levels = [merged]
-    result, _ = checkpoint_now(_union_all(levels))
+            levels = [cut_lineage(_union_all(levels))]
+    result = cut_lineage(_union_all(levels))
     return result.select(*vertex_cols, F.col("distance").cast("int").alias("distance"))
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.session import checkpoint_now, persist_now
+from hopgraph.session import cut_lineage, persist_now
 
 
 
@@ -58,7 +58,7 @@ def page_rank(
             (F.lit(spread) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("previous"),
         )
-        nxt, _ = checkpoint_now(nxt)
+        nxt = cut_lineage(nxt)
         stats = nxt.agg(
             F.sum(F.when(F.col("out") == 0, F.col("rank"))).alias("dangling"),
             F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")).alias("change"),

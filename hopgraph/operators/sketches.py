@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators.adjacency import out_degrees
-from hopgraph.session import checkpoint_now, persist_now
+from hopgraph.session import cut_lineage, persist_now
 
 # log2 of HyperLogLog buckets: about 1.6% relative standard error at 12.
 REACH_LG_K = 12
@@ -66,7 +66,7 @@ def reach_size_estimate(
     for hop in range(1, max_hops + 1):
         incoming = arcs.join(current.withColumnRenamed("v", "u"), "u").select("v", "sketch")
         step = incoming.unionByName(own).groupBy("v").agg(F.hll_union_agg("sketch", True).alias("sketch"))
-        step, _ = checkpoint_now(step)
+        step = cut_lineage(step)
         for df in held:
             df.unpersist()
         held = [step]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hopgraph.functions.arrays import empty_string_array
 from hopgraph.functions.choice import if_else, typed_null
 from hopgraph.operators.adjacency import adjacency_set
-from hopgraph.session import checkpoint_now
+from hopgraph.session import cut_lineage
 
 PENDING, READY, DONE = 0, 1, 2
 STATE_COLUMNS = ("name", "connections", "distance", "status")
@@ -74,7 +74,7 @@ def bfs_advance(state: DataFrame, rounds: int = 3, first_round: int = 1, *, on_r
     """
     current = state.select(*STATE_COLUMNS)
     for i in range(first_round, first_round + rounds):
-        current, _ = checkpoint_now(bfs_round(current, i))
+        current = cut_lineage(bfs_round(current, i))
         if on_round is not None:
             on_round(i, current)
     if rounds <= 0:

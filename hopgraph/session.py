@@ -47,6 +47,12 @@ def persist_now(df: DataFrame) -> tuple[DataFrame, int]:
     return kept, kept.count()
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the reliable checkpoint folder (one job) and return it read from there."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def checkpoint_now(df: DataFrame) -> tuple[DataFrame, int]:
     """Write ``df`` to the reliable checkpoint folder, cutting its lineage; return it with its count."""
     checkpoint_root(df.sparkSession)
