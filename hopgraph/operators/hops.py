@@ -1,7 +1,7 @@
 """Breadth-first hop distances over directed edge lists, one frontier at a time.
 
 The search never reshuffles the whole graph state per hop.  The distinct non-null arcs are
-persisted once; each hop joins only the current frontier to them, drops vertices already seen
+checkpointed and cached once; each hop joins only the current frontier to them, drops vertices already seen
 with an anti join, and checkpoints the new frontier.  A frontier whose row count is at most
 ``broadcast_rows`` is broadcast, so the arcs are scanned in place without a shuffle; a larger
 one is joined by shuffle, where adaptive execution splits the partitions of hot vertices.
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.session import checkpoint_now, cut_lineage, persist_now
+from hopgraph.session import checkpoint_now, cut_lineage, persist_now, reliable_cache
 
 # Largest frontier, in rows, that is broadcast to the arc scan instead of shuffled.
 BROADCAST_ROWS = 1_000_000
@@ -122,7 +122,7 @@ def hop_distances(
     empty.  ``max_hops=None`` searches until no new vertex is found.
     """
     seed = edges.where(F.col(src) == F.lit(source)).select(F.col(src).alias("name"))
-    arcs, _ = persist_now(distinct_arcs(edges, src, dst))
+    arcs, _ = reliable_cache(distinct_arcs(edges, src, dst))
     try:
         return frontier_search(arcs, seed, max_distance=max_hops, broadcast_rows=broadcast_rows)
     finally:
@@ -157,7 +157,7 @@ def multi_source_hop_distances(
         .join(names, "_source", "left_semi")
         .select("_source", F.col("_source").alias("name"), "_limit")
     )
-    arcs, _ = persist_now(distinct_arcs(edges))
+    arcs, _ = reliable_cache(distinct_arcs(edges))
     try:
         per_source = frontier_search(
             arcs, seeds, keys=("_source",), limit_col="_limit", broadcast_rows=broadcast_rows

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.session import cut_lineage, persist_now
+from hopgraph.session import cut_lineage, persist_now, reliable_cache
 
 
 
@@ -34,12 +34,12 @@ def page_rank(
     rank changes by more than ``tolerance`` relative to its value.
     """
     links = edges.select("src", "dst").distinct()
-    links, _ = persist_now(links)
+    links, _ = reliable_cache(links)
     out_deg = links.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("out"))
     table = vertices.select("vertex").distinct().join(out_deg, "vertex", "left").select(
         "vertex", F.coalesce("out", F.lit(0)).alias("out")
     )
-    table, n = persist_now(table)
+    table, n = reliable_cache(table)
     if n == 0:
         return table.select("vertex", F.lit(None).cast("double").alias("rank"))
     ranks, _ = persist_now(table.select("vertex", "out", F.lit(1.0 / n).alias("rank")))

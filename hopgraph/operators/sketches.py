@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators.adjacency import out_degrees
-from hopgraph.session import cut_lineage, persist_now
+from hopgraph.session import cut_lineage, reliable_cache
 
 # log2 of HyperLogLog buckets: about 1.6% relative standard error at 12.
 REACH_LG_K = 12
@@ -56,11 +56,11 @@ def reach_size_estimate(
         .select(F.col(src).alias("v"), F.col(dst).alias("u"))
         .distinct()
     )
-    arcs, _ = persist_now(arcs)
+    arcs, _ = reliable_cache(arcs)
     own = handles(edges, src, dst).groupBy(F.col("vertex").alias("v")).agg(
         F.hll_sketch_agg("vertex", lg_k).alias("sketch")
     )
-    own, n_handles = persist_now(own)
+    own, n_handles = reliable_cache(own)
     current = own
     held = []
     for hop in range(1, max_hops + 1):

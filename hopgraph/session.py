@@ -60,6 +60,16 @@ def checkpoint_now(df: DataFrame) -> tuple[DataFrame, int]:
     return kept, kept.count()
 
 
+def reliable_cache(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``df`` to the shared folder, then keep that copy cached; return it with its row count.
+
+    For tables read many times by an iterative job (the arcs of a search): every round reads the
+    cache, and a lost executor's part is re-read from the checkpoint instead of recomputing the
+    table from its sources.
+    """
+    return persist_now(cut_lineage(df))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
