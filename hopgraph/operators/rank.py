@@ -71,4 +71,5 @@ def page_rank(
         if stats["change"] is not None and stats["change"] <= tolerance:
             break
     links.unpersist()
+    table.unpersist()
     return ranks.select("vertex", "rank")
