@@ -8,6 +8,7 @@ cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -19,9 +20,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint folder, registering it with the context if needed.
 
-    The folder comes from the running context or from ``spark.checkpoint.dir``.  Without either
-    this raises: the library never picks a folder itself, because a machine-local one would not
-    survive the loss of that machine.
+    The folder comes from the running context or from ``spark.checkpoint.dir``.  Where neither is
+    set, a local-mode session (every executor a thread of this one process, so a folder on this
+    machine is shared by all of them) gets a fresh folder of its own; a cluster session raises,
+    because a machine-local folder would not survive the loss of that machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -31,6 +33,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="hopgraph-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         f"Set {CHECKPOINT_SETTING} to a folder shared by all executors before running iterative jobs."
     )
