@@ -176,3 +176,44 @@ def multi_source_hop_distances(
 def hop_histogram(distances: DataFrame) -> DataFrame:
     """``(distance, vertices)``: how many result rows lie at each distance."""
     return distances.groupBy("distance").agg(F.count(F.lit(1)).alias("vertices"))
+
+
+def shortest_hop_paths(
+    edges: DataFrame,
+    source: str,
+    max_hops: int | None = 3,
+    *,
+    src: str = "name",
+    dst: str = "friend",
+) -> DataFrame:
+    """``(name, distance, path)``: one fewest-hop path from ``source`` to every vertex it reaches.
+
+    The parent of a vertex at distance d is its least predecessor (in code-point order) at d - 1,
+    so paths are deterministic.  Paths are built one level at a time: each level joins its parents
+    to the finished paths of the level before, so no path is ever longer than the hop limit and no
+    level is gathered in one task.
+    """
+    distances = hop_distances(edges, source, max_hops, src=src, dst=dst)
+    arcs = distinct_arcs(edges, src, dst)
+    at = distances.select(F.col("name").alias("friend"), F.col("distance").alias("d"))
+    before = distances.select("name", F.col("distance").alias("d_parent"))
+    parents = (
+        arcs.join(at, "friend")
+        .join(before, "name")
+        .where(F.col("d_parent") == F.col("d") - 1)
+        .groupBy(F.col("friend").alias("name"), "d")
+        .agg(F.min("name").alias("parent"))
+    )
+    parents = cut_lineage(parents)
+    level = distances.where(F.col("distance") == 0).select("name", F.array(F.col("name")).alias("path"))
+    level = cut_lineage(level)
+    done = [level.select("name", F.lit(0).alias("distance"), "path")]
+    depth = 0
+    while not level.isEmpty():
+        depth += 1
+        step = parents.where(F.col("d") == depth).select("name", "parent").join(
+            level.select(F.col("name").alias("parent"), F.col("path").alias("parent_path")), "parent"
+        )
+        level = cut_lineage(step.select("name", F.concat("parent_path", F.array(F.col("name"))).alias("path")))
+        done.append(level.select("name", F.lit(depth).alias("distance"), "path"))
+    return _union_all(done).select("name", F.col("distance").cast("int").alias("distance"), "path")

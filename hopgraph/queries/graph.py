@@ -454,3 +454,25 @@ def incremental_edge_loads(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_hop_distances(spark: SparkSession, folder: str, source: str = HUB, max_hops: int = 3) -> DataFrame:
     """Hop distances kept current load by load, after the last load."""
     return apply_loads_to_distances(_edges(spark, folder), work_dir(spark, "load-distances"), source, max_hops)
+
+
+def shortest_hop_paths(spark: SparkSession, folder: str, source: str = HUB, max_hops: int = 3) -> DataFrame:
+    """One fewest-hop path from ``source`` to every vertex within ``max_hops``, least parent first."""
+    return hops.shortest_hop_paths(_edges(spark, folder), source, max_hops)
+
+
+SHORTEST_HOP_PATHS_SQL = f"""
+WITH RECURSIVE d AS ({HOP_DISTANCES_SQL}),
+e AS (SELECT DISTINCT name, friend FROM friend_edges WHERE name IS NOT NULL AND friend IS NOT NULL),
+parent AS (
+  SELECT e.friend AS name, MIN(e.name) AS parent FROM e
+  JOIN d child ON child.name = e.friend JOIN d up ON up.name = e.name AND up.distance = child.distance - 1
+  GROUP BY e.friend),
+paths(name, distance, path) AS (
+  SELECT name, 0, [name] FROM d WHERE distance = 0
+  UNION ALL
+  SELECT p.name, paths.distance + 1, list_append(paths.path, p.name)
+  FROM paths JOIN parent p ON p.parent = paths.name
+  JOIN d ON d.name = p.name AND d.distance = paths.distance + 1)
+SELECT name, CAST(distance AS INTEGER) AS distance, path FROM paths
+"""

@@ -17,6 +17,7 @@ CASES = [
     (q.weak_components, q.WEAK_COMPONENTS_SQL),
     (q.component_sizes, q.COMPONENT_SIZES_SQL),
     (q.hop_distances_as_of, q.HOP_DISTANCES_AS_OF_SQL),
+    (q.shortest_hop_paths, q.SHORTEST_HOP_PATHS_SQL),
     (q.hop_distances_table, q.HOP_DISTANCES_SQL),
     (q.full_reachability, q.FULL_REACHABILITY_SQL),
     (q.reverse_hops, q.REVERSE_HOPS_SQL),

@@ -131,3 +131,12 @@ def test_advancing_in_two_steps_equals_one(spark):
 
 def _state_key(row):
     return (row["name"], tuple(row["connections"]), row["distance"], row["status"])
+
+
+def test_shortest_paths_sample(spark):
+    rows = SAMPLE + [("a", "d0"), ("d0", "d")]  # d is two hops away by two routes: least parent wins
+    got = {r["name"]: r["path"] for r in hops.shortest_hop_paths(edges_df(spark, rows), "a", 3).collect()}
+    assert got == {
+        "a": ["a"], "b": ["a", "b"], "c": ["a", "c"], "d0": ["a", "d0"],
+        "d": ["a", "b", "d"], "f": ["a", "c", "f"], "e": ["a", "b", "d", "e"],
+    }
