@@ -1,8 +1,8 @@
 """Breadth-first hop distances over directed edge lists, one frontier at a time.
 
 The search never reshuffles the whole graph state per hop.  The distinct non-null arcs are
-checkpointed and cached once; each hop joins only the current frontier to them, drops vertices already seen
-with an anti join, and checkpoints the new frontier.  A frontier whose row count is at most
+checkpointed and cached once; each hop joins only the current frontier to them, drops vertices
+already seen with an anti join, and checkpoints the new frontier.  A frontier whose row count is at most
 ``broadcast_rows`` is broadcast, so the arcs are scanned in place without a shuffle; a larger
 one is joined by shuffle, where adaptive execution splits the partitions of hot vertices.
 Frontiers live in the reliable checkpoint folder, so recovery after a lost executor never
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from hopgraph.session import checkpoint_now, cut_lineage, persist_now, reliable_cache
 
-# Largest frontier, in rows, that is broadcast to the arc scan instead of shuffled.
+# Largest frontier, in rows, that is broadcast to the arc scan instead of shuffled.  Frontier rows
+# are a handle plus, for keyed searches, a source handle and a limit: well under 100 bytes each, so
+# the broadcast stays below about 100 MB whatever the size of the graph.
 BROADCAST_ROWS = 1_000_000
 # Levels kept as separate tables before they are merged into one.
 COMPACT_EVERY = 8
