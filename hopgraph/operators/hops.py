@@ -2,8 +2,8 @@
 
 The search never reshuffles the whole graph state per hop.  The distinct non-null arcs are
 checkpointed and cached once; each hop joins only the current frontier to them, drops vertices
-already seen with an anti join, and checkpoints the new frontier.  A frontier whose row count is at most
-``broadcast_rows`` is broadcast, so the arcs are scanned in place without a shuffle; a larger
+already seen with an anti join, and checkpoints the new frontier.  A frontier whose measured size is at
+most ``broadcast_bytes`` is broadcast, so the arcs are scanned in place without a shuffle; a larger
 one is joined by shuffle, where adaptive execution splits the partitions of hot vertices.
 Frontiers live in the reliable checkpoint folder, so recovery after a lost executor never
 replays an earlier hop.
@@ -18,12 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.session import checkpoint_now, cut_lineage, persist_now, reliable_cache
+from hopgraph.session import checkpoint_sized, cut_lineage, reliable_cache
 
-# Largest frontier, in rows, that is broadcast to the arc scan instead of shuffled.  Frontier rows
-# are a handle plus, for keyed searches, a source handle and a limit: well under 100 bytes each, so
-# the broadcast stays below about 100 MB whatever the size of the graph.
-BROADCAST_ROWS = 1_000_000
+# Largest frontier, in estimated bytes, that is broadcast to the arc scan instead of shuffled.  The
+# size is measured on every frontier (see ``checkpoint_sized``), so long handles count as they are.
+BROADCAST_BYTES = 64 * 1024 * 1024
 # Levels kept as separate tables before they are merged into one.
 COMPACT_EVERY = 8
 
@@ -60,7 +59,7 @@ def frontier_search(
     max_distance: int | None = None,
     keys: tuple[str, ...] = (),
     limit_col: str | None = None,
-    broadcast_rows: int = BROADCAST_ROWS,
+    broadcast_bytes: int = BROADCAST_BYTES,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Fewest hops from the ``start`` vertices, which lie at ``first_distance``.
@@ -79,7 +78,7 @@ def frontier_search(
     vertex_cols = key_cols + ["name"]
     carried = [limit_col] if limit_col else []
 
-    frontier, size = checkpoint_now(start.select(*vertex_cols, *carried).distinct())
+    frontier, size, nbytes = checkpoint_sized(start.select(*vertex_cols, *carried).distinct())
     levels = [frontier.select(*vertex_cols, F.lit(first_distance).alias("distance"))]
     distance = first_distance
     while size > 0 and (max_distance is None or distance < max_distance):
@@ -87,14 +86,14 @@ def frontier_search(
         active = frontier
         if limit_col:
             active = frontier.where(F.col(limit_col).isNull() | (F.col(limit_col) >= distance))
-        probe = F.broadcast(active) if size <= broadcast_rows else active
+        probe = F.broadcast(active) if nbytes <= broadcast_bytes else active
         reached = (
             arcs.join(probe, "name")
             .select(*key_cols, F.col("friend").alias("name"), *carried)
             .distinct()
         )
         seen = _union_all(levels).select(*vertex_cols)
-        frontier, size = checkpoint_now(reached.join(seen, vertex_cols, "left_anti"))
+        frontier, size, nbytes = checkpoint_sized(reached.join(seen, vertex_cols, "left_anti"))
         levels.append(frontier.select(*vertex_cols, F.lit(distance).alias("distance")))
         if compact_every and len(levels) > compact_every:
             levels = [cut_lineage(_union_all(levels))]
@@ -116,7 +115,7 @@ def hop_distances(
     *,
     src: str = "name",
     dst: str = "friend",
-    broadcast_rows: int = BROADCAST_ROWS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """``(name, distance)`` for every vertex within ``max_hops`` directed hops of ``source``.
 
@@ -126,7 +125,7 @@ def hop_distances(
     seed = edges.where(F.col(src) == F.lit(source)).select(F.col(src).alias("name"))
     arcs, _ = reliable_cache(distinct_arcs(edges, src, dst))
     try:
-        return frontier_search(arcs, seed, max_distance=max_hops, broadcast_rows=broadcast_rows)
+        return frontier_search(arcs, seed, max_distance=max_hops, broadcast_bytes=broadcast_bytes)
     finally:
         arcs.unpersist()
 
@@ -139,7 +138,7 @@ def multi_source_hop_distances(
     source: str = "source",
     limit: str = "max_hops",
     default_limit: int = 3,
-    broadcast_rows: int = BROADCAST_ROWS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """``(key, name, distance)``: the bounded hop distances of every request at once.
 
@@ -152,7 +151,7 @@ def multi_source_hop_distances(
         F.col(source).alias("_source"),
         F.coalesce(F.col(limit).cast("int"), F.lit(default_limit)).alias("_limit"),
     )
-    wanted, n_requests = persist_now(wanted)
+    wanted, _, request_bytes = checkpoint_sized(wanted)
     names = edges.where(F.col("name").isNotNull()).select(F.col("name").alias("_source")).distinct()
     seeds = (
         wanted.groupBy("_source").agg(F.max("_limit").alias("_limit"))
@@ -162,11 +161,11 @@ def multi_source_hop_distances(
     arcs, _ = reliable_cache(distinct_arcs(edges))
     try:
         per_source = frontier_search(
-            arcs, seeds, keys=("_source",), limit_col="_limit", broadcast_rows=broadcast_rows
+            arcs, seeds, keys=("_source",), limit_col="_limit", broadcast_bytes=broadcast_bytes
         )
     finally:
         arcs.unpersist()
-    side = F.broadcast(wanted) if n_requests <= broadcast_rows else wanted
+    side = F.broadcast(wanted) if request_bytes <= broadcast_bytes else wanted
     out = (
         per_source.join(side, "_source")
         .where(F.col("distance") <= F.col("_limit"))

@@ -13,8 +13,11 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Bytes added per row when estimating a table's size for a broadcast decision.
+ROW_OVERHEAD_BYTES = 32
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -58,6 +61,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def checkpoint_sized(df: DataFrame) -> tuple[DataFrame, int, int]:
+    """Checkpoint ``df``; return it with its row count and an upper estimate of its size in bytes.
+
+    Both figures come from one pass over the checkpointed rows: strings count their UTF-8 bytes,
+    every other column eight bytes, plus a fixed per-row overhead.  Callers use the size to decide
+    whether a table may be broadcast.
+    """
+    kept = cut_lineage(df)
+    widths = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if f.dataType.typeName() == "string" else F.lit(8)
+        for f in kept.schema.fields
+    ]
+    row_bytes = sum(widths, F.lit(ROW_OVERHEAD_BYTES))
+    stats = kept.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes.cast("bigint")).alias("bytes")).first()
+    return kept, int(stats["n"]), int(stats["bytes"] or 0)
+
+
 def checkpoint_now(df: DataFrame) -> tuple[DataFrame, int]:
     """Write ``df`` to the reliable checkpoint folder, cutting its lineage; return it with its count."""
     checkpoint_root(df.sparkSession)
