@@ -140,3 +140,24 @@ def test_shortest_paths_sample(spark):
         "a": ["a"], "b": ["a", "b"], "c": ["a", "c"], "d0": ["a", "d0"],
         "d": ["a", "b", "d"], "f": ["a", "c", "f"], "e": ["a", "b", "d", "e"],
     }
+
+
+@pytest.mark.parametrize("source", ["a", "b", "f"])
+def test_trace_equals_state_rounds_from_distance_free_seed(spark, source):
+    from hopgraph.functions.choice import if_else, typed_null
+    from hopgraph.operators.adjacency import adjacency_list
+
+    rows = SAMPLE + [("a", "b"), ("d", None), (None, "a"), ("b", "b")]
+    df = edges_df(spark, rows)
+    seed = adjacency_list(df).select(
+        "name",
+        "connections",
+        typed_null("int").alias("distance"),
+        if_else("name", source, 1, 0).cast("int").alias("status"),
+    )
+    trace = round_trace(df, source, 4)
+    for r in range(1, 5):
+        state = traversal.bfs_advance(seed, rounds=r)
+        want = sorted(map(_state_key, state.collect()), key=str)
+        got = sorted(map(_state_key, trace.where(F.col("round") == r).drop("round").collect()), key=str)
+        assert got == want, r
