@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from hopgraph.operators.adjacency import out_degrees
 from hopgraph.session import cut_lineage, reliable_cache
 
-# log2 of HyperLogLog buckets: about 1.6% relative standard error at 12.
-REACH_LG_K = 12
+# log2 of HyperLogLog buckets per reach sketch: 10 gives about 3.3% relative standard error, so a
+# 15% error is more than four standard errors away, while every vertex's sketch stays at most a
+# few hundred bytes as it travels along the edges each hop.
+REACH_LG_K = 10
 
 
 def handles(edges: DataFrame, src: str = "name", dst: str = "friend") -> DataFrame:
