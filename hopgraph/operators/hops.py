@@ -68,7 +68,7 @@ def frontier_search(
     and, if ``limit_col`` is given, a per-row hop limit: each key runs its own search, and a key
     stops expanding once its distance reaches its limit (a null limit never stops).  The search
     ends when no frontier is left or ``max_distance`` is reached.  Returns ``keys + (name,
-    distance)``, written to the reliable checkpoint folder.
+    distance)``, read from tables in the reliable checkpoint folder.
 
     Every frontier is checkpointed, so each hop's plan reads finished tables instead of
     replaying (and re-describing) all earlier hops; every ``compact_every`` hops the levels found
@@ -97,8 +97,9 @@ def frontier_search(
         levels.append(frontier.select(*vertex_cols, F.lit(distance).alias("distance")))
         if compact_every and len(levels) > compact_every:
             levels = [cut_lineage(_union_all(levels))]
-    result = cut_lineage(_union_all(levels))
-    return result.select(*vertex_cols, F.col("distance").cast("int").alias("distance"))
+    # The levels are checkpointed tables (at most ``compact_every`` of them), so their union is a
+    # flat plan and needs no further write.
+    return _union_all(levels).select(*vertex_cols, F.col("distance").cast("int").alias("distance"))
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
