@@ -18,6 +18,8 @@ CASES = [
     (q.component_sizes, q.COMPONENT_SIZES_SQL),
     (q.hop_distances_as_of, q.HOP_DISTANCES_AS_OF_SQL),
     (q.shortest_hop_paths, q.SHORTEST_HOP_PATHS_SQL),
+    (q.distance_csv_sink, q.HOP_DISTANCES_SQL),
+    (q.incremental_edge_loads, q.ADJACENCY_SET_SQL),
     (q.hop_distances_table, q.HOP_DISTANCES_SQL),
     (q.full_reachability, q.FULL_REACHABILITY_SQL),
     (q.reverse_hops, q.REVERSE_HOPS_SQL),
