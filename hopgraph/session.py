@@ -12,7 +12,7 @@ import tempfile
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -61,12 +61,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def checkpoint_sized(df: DataFrame) -> tuple[DataFrame, int, int]:
+def checkpoint_sized(df: DataFrame, *extra: Column) -> tuple:
     """Checkpoint ``df``; return it with its row count and an upper estimate of its size in bytes.
 
     Both figures come from one pass over the checkpointed rows: strings count their UTF-8 bytes,
     every other column eight bytes, plus a fixed per-row overhead.  Callers use the size to decide
-    whether a table may be broadcast.
+    whether a table may be broadcast.  Any ``extra`` aggregate columns are computed in the same
+    pass and returned after the size.
     """
     kept = cut_lineage(df)
     widths = [
@@ -74,8 +75,8 @@ def checkpoint_sized(df: DataFrame) -> tuple[DataFrame, int, int]:
         for f in kept.schema.fields
     ]
     row_bytes = sum(widths, F.lit(ROW_OVERHEAD_BYTES))
-    stats = kept.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes.cast("bigint")).alias("bytes")).first()
-    return kept, int(stats["n"]), int(stats["bytes"] or 0)
+    stats = kept.agg(F.count(F.lit(1)), F.sum(row_bytes.cast("bigint")), *extra).first()
+    return (kept, int(stats[0]), int(stats[1] or 0), *stats[2:])
 
 
 def checkpoint_now(df: DataFrame) -> tuple[DataFrame, int]:
