@@ -24,11 +24,11 @@ def _large_star(pairs: DataFrame) -> DataFrame:
         pairs.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
     least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    # At most one row per edge; repeats are folded by the small-star step's final distinct.
     return (
         both.where(F.col("v") > F.col("u"))
         .join(least, "u")
         .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
-        .distinct()
     )
 
 
