@@ -48,37 +48,31 @@ def sum_by_key(df: DataFrame, key: str, value: str | Column, alias: str = "total
 def vertex_degrees(edges: DataFrame, src: str = "name", dst: str = "friend") -> DataFrame:
     """Edge-row and distinct-neighbour counts in both directions for every non-null handle.
 
-    Both directions are counted in one pass: each present edge contributes one "out" row for its
-    source and one "in" row for its target, then a single grouping counts rows and distinct
-    neighbours per (vertex, direction).
+    Two grouped aggregates, both combined map-side: every row yields an "out" side for a present
+    source and an "in" side for a present target (the other endpoint may be null, which keeps
+    handles seen only next to a null in the result); the first aggregate counts rows per
+    (vertex, direction, other end), the second folds those counts per vertex.  A hub's sides are
+    spread by their other end in the first shuffle and arrive as one partial row per map task in
+    the second.
     """
-    present = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(src, dst)
-    sides = present.select(
+    sides = edges.select(
         F.explode(
             F.array(
                 F.struct(F.col(src).alias("vertex"), F.lit(True).alias("out"), F.col(dst).alias("other")),
                 F.struct(F.col(dst).alias("vertex"), F.lit(False).alias("out"), F.col(src).alias("other")),
             )
         ).alias("s")
-    ).select("s.*")
-    counted = sides.groupBy("vertex", "out").agg(
-        F.count(F.lit(1)).alias("edges"), F.countDistinct("other").alias("neighbours")
-    )
-    per_vertex = counted.groupBy("vertex").agg(
-        F.sum(F.when(F.col("out"), F.col("edges"))).alias("out_edges"),
-        F.sum(F.when(F.col("out"), F.col("neighbours"))).alias("out_neighbours"),
-        F.sum(F.when(~F.col("out"), F.col("edges"))).alias("in_edges"),
-        F.sum(F.when(~F.col("out"), F.col("neighbours"))).alias("in_neighbours"),
-    )
-    handles = (
-        edges.select(F.explode(F.array(F.col(src), F.col(dst))).alias("vertex"))
-        .where(F.col("vertex").isNotNull())
-        .distinct()
-    )
+    ).select("s.*").where(F.col("vertex").isNotNull())
+    pairs = sides.groupBy("vertex", "out", "other").agg(F.count(F.lit(1)).alias("n"))
+    present = F.col("other").isNotNull()
+    outward = present & F.col("out")
+    inward = present & ~F.col("out")
     zero = F.lit(0).cast("bigint")
-    return handles.join(per_vertex, "vertex", "left").select(
-        "vertex",
-        *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in ("out_edges", "out_neighbours", "in_edges", "in_neighbours")],
+    return pairs.groupBy("vertex").agg(
+        F.coalesce(F.sum(F.when(outward, F.col("n"))), zero).cast("bigint").alias("out_edges"),
+        F.count(F.when(outward, F.lit(1))).cast("bigint").alias("out_neighbours"),
+        F.coalesce(F.sum(F.when(inward, F.col("n"))), zero).cast("bigint").alias("in_edges"),
+        F.count(F.when(inward, F.lit(1))).cast("bigint").alias("in_neighbours"),
     )
 
 
