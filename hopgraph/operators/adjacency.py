@@ -104,7 +104,18 @@ def _rank_window():
 
 
 def sink_vertices(edges: DataFrame, src: str = "name", dst: str = "friend") -> DataFrame:
-    """Distinct non-null ``friend`` values that never occur as a ``name`` value."""
-    targets = edges.where(F.col(dst).isNotNull()).select(F.col(dst).alias("name")).distinct()
-    sources = edges.where(F.col(src).isNotNull()).select(F.col(src).alias("name")).distinct()
-    return targets.join(sources, "name", "left_anti")
+    """Distinct non-null ``friend`` values that never occur as a ``name`` value.
+
+    One grouped aggregate over both roles of every handle, combined map-side: a handle is a sink
+    when it was seen as a target and never as a source.
+    """
+    roles = edges.select(
+        F.explode(
+            F.array(
+                F.struct(F.col(src).alias("name"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+                F.struct(F.col(dst).alias("name"), F.lit(0).alias("starts"), F.lit(1).alias("ends")),
+            )
+        ).alias("r")
+    ).select("r.*").where(F.col("name").isNotNull())
+    seen = roles.groupBy("name").agg(F.max("starts").alias("starts"), F.max("ends").alias("ends"))
+    return seen.where((F.col("ends") == 1) & (F.col("starts") == 0)).select("name")
