@@ -89,3 +89,17 @@ def test_split_read_cuts_one_file_into_many_pieces(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == Counter(rows)
+
+
+def test_hop_job_reads_edge_csv_and_replaces_output(spark, scratch):
+    from hopgraph.plans.hop_jobs import hop_distances_csv
+
+    edges_dir, out_dir = f"{scratch}/edges", f"{scratch}/out"
+    # Made-up edge file: header, a quoted comma, a padded handle and a row without a friend.
+    lines = ["name,friend", "a,b", 'b,"c,1"', '"c,1", d ', "a,", " d ,e"]
+    write_lines(spark.createDataFrame([(v,) for v in lines], "value STRING").coalesce(1), edges_dir)
+    write_csv(spark.createDataFrame([("stale", 9)], "name STRING, distance INT"), out_dir)
+    got = hop_distances_csv(spark, edges_dir, "a", out_dir, max_hops=3)
+    assert sorted(map(tuple, got.collect())) == sorted([("a", 0), ("b", 1), ("c,1", 2), (" d ", 3)])
+    raw = [r["value"] for r in read_lines(spark, out_dir).collect()]
+    assert sorted(raw) == sorted(["a,0", "b,1", '"c,1",2', '" d ",3'])
