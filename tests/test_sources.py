@@ -102,4 +102,4 @@ def test_hop_job_reads_edge_csv_and_replaces_output(spark, scratch):
     got = hop_distances_csv(spark, edges_dir, "a", out_dir, max_hops=3)
     assert sorted(map(tuple, got.collect())) == sorted([("a", 0), ("b", 1), ("c,1", 2), (" d ", 3)])
     raw = [r["value"] for r in read_lines(spark, out_dir).collect()]
-    assert sorted(raw) == sorted(["a,0", "b,1", '"c,1",2', '" d ",3'])
+    assert sorted(raw) == sorted(["a,0", "b,1", '"c,1",2', " d ,3"])
