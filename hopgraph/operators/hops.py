@@ -38,6 +38,11 @@ def both_directions(edges: DataFrame, src: str = "name", dst: str = "friend") ->
     return forward.union(reverse_edges(forward, src, dst))
 
 
+def edges_as_of(edges: DataFrame, as_of: str, time_col: str = "added_at") -> DataFrame:
+    """Edge rows added at or before ``as_of``; rows without a time are not known to exist then."""
+    return edges.where(F.col(time_col) <= F.to_timestamp(F.lit(as_of)))
+
+
 def distinct_arcs(edges: DataFrame, src: str = "name", dst: str = "friend") -> DataFrame:
     """Distinct ``(name, friend)`` pairs with both endpoints present.
 

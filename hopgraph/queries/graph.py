@@ -159,8 +159,7 @@ def hop_distances_as_of(
     spark: SparkSession, folder: str, source: str = HUB, max_hops: int = 3, as_of: str = AS_OF
 ) -> DataFrame:
     """Bounded hop distances over only the edges added at or before ``as_of`` (rows without a time excluded)."""
-    edges = _edges(spark, folder).where(F.col("added_at") <= F.to_timestamp(F.lit(as_of)))
-    return hops.hop_distances(edges, source, max_hops)
+    return hops.hop_distances(hops.edges_as_of(_edges(spark, folder), as_of), source, max_hops)
 
 
 HOP_DISTANCES_AS_OF_SQL = f"""

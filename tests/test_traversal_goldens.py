@@ -161,3 +161,31 @@ def test_trace_equals_state_rounds_from_distance_free_seed(spark, source):
         want = sorted(map(_state_key, state.collect()), key=str)
         got = sorted(map(_state_key, trace.where(F.col("round") == r).drop("round").collect()), key=str)
         assert got == want, r
+
+
+def test_component_sizes_on_odd_rows(spark):
+    from hopgraph.operators.components import component_sizes
+
+    rows = [
+        ("a", "b"), ("b", "a"), ("b", "c"), ("c", "c"),  # one component; repeats and a self-loop
+        ("x", "y"), ("y", "x"),
+        ("lone", None), (None, "sink"),  # handles seen only next to a null
+    ]
+    got = [tuple(r) for r in component_sizes(edges_df(spark, rows)).collect()]
+    assert got == [("a", 3, 2), ("x", 2, 1), ("lone", 1, 0), ("sink", 1, 0)]
+
+
+def test_hop_distances_as_of_cut_off(spark):
+    from datetime import datetime
+
+    from hopgraph.queries import graph
+
+    rows = [
+        ("quill_daily", "b", datetime(2026, 1, 5)),
+        ("b", "c", datetime(2026, 3, 31, 23, 59)),
+        ("c", "d", datetime(2026, 4, 1, 0, 0, 1)),  # after the cut-off
+        ("b", "e", None),  # no time: not known to exist at the cut-off
+    ]
+    edges = spark.createDataFrame(rows, "name STRING, friend STRING, added_at TIMESTAMP")
+    cut = hops.edges_as_of(edges, graph.AS_OF)
+    assert as_dict(hops.hop_distances(cut, "quill_daily", 3)) == {"quill_daily": 0, "b": 1, "c": 2}
