@@ -42,7 +42,7 @@ MIN_DEPTH = 3
 #: Signature values that a tree sorts by.
 SORT_DEPTH = 12
 #: Regions with more sets than this are cut at twice the depth, and again for every further factor.
-REGION_SETS = 1000
+REGION_SETS = 100_000
 #: Signatures of true links agree on 75 of 100 values; 60 is over three standard deviations less.
 MIN_AGREEMENT = 0.6
 
