@@ -74,8 +74,13 @@ def _powers(n: int) -> np.ndarray:
 _SHORT_POWERS = _powers(4096)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, rule: WordRule) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a run of texts, and the index of each text's first word (one more at the end)."""
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, rule: WordRule, leading: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a run of texts, and the index of each text's first word (one more at the end).
+
+    With ``leading``, words count as equal when their first so many bytes are.
+    """
     inside = rule.inside[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -88,5 +93,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, rule: WordRule) -> tuple[
     place = np.arange(starts[0], len(data)) - np.repeat(starts, spans)
     longest = int(spans.max())
     powers = _SHORT_POWERS if longest <= len(_SHORT_POWERS) else _powers(longest)
-    hashes = np.add.reduceat(rule.values[data[starts[0] :]] * powers[place], starts - starts[0])
+    values = rule.values[data[starts[0] :]] * powers[place]
+    if leading is not None:
+        values[place >= leading] = 0
+    hashes = np.add.reduceat(values, starts - starts[0])
     return mixed(hashes), np.searchsorted(starts, offsets)
