@@ -25,8 +25,11 @@ from hopgraph.session import read_table, work_dir
 BATCH_BYTES = 64 << 30
 #: Copies of one text that are compared in one group.
 COPIES_TOGETHER = 1000
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; without space allocated ahead, which would be megabytes for each partition.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def without_space(text: Column) -> Column:
@@ -43,8 +46,9 @@ def _digest_state(rows: DataFrame, batch_bytes: int) -> DataFrame:
     spark = rows.sparkSession
     (folder,) = {path.rpartition("/")[0] for path in rows.inputFiles()}
     progress = work_dir(spark, "digest-state")
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+    for name, value in _STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         (
             spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", str(batch_bytes)).parquet(folder)
@@ -53,7 +57,8 @@ def _digest_state(rows: DataFrame, batch_bytes: int) -> DataFrame:
             .option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
         )
     finally:
-        spark.conf.set(_STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     state = spark.read.format("statestore").load(progress)
     return state.select("key.digest", F.col("value.min").alias("first"), F.col("value.count").alias("seen"))
 
