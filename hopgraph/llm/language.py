@@ -23,7 +23,7 @@ from hopgraph.llm.words import text_slices
 from hopgraph.session import read_table
 
 #: Labelled text used per language, in bytes, from at most so many rows of at most so many bytes.
-LEARNED_BYTES = 40_000
+LEARNED_BYTES = 25_000
 LEARNED_ROWS = 100
 LEARNED_ROW_BYTES = 20_000
 #: Texts are parsed in pieces of this many bytes side by side; a phrase ends with its piece.

@@ -16,9 +16,9 @@ import pyarrow as pa
 
 from hopgraph.llm.words import text_slices
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Distinct words whose ids a task keeps before it starts anew.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 250_000
 _IN_A_ROW = 200
 _WHITE_CHARS = " \t\n\v\f\r"
 
