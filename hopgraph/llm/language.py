@@ -84,9 +84,11 @@ class LanguageModel:
         tables = []
         for text in folded.values():
             automaton = suffix_automaton(of_byte[np.frombuffer(text, np.uint8)].astype(np.uint8).tobytes())
-            table = np.zeros((len(automaton), len(seen) + 1), np.int32)
+            table = np.zeros((len(automaton) + 1, len(seen) + 1), np.int32)
             for state, moves in enumerate(automaton):
                 table[state, list(moves)] = list(moves.values())
+            # A symbol that the language never has is a phrase of its own: its state leads nowhere.
+            table[0, table[0] == 0] = len(automaton)
             tables.append(table * np.int32(len(seen) + 1))
         bits = np.log2([len(text) + 2 for text in folded.values()])
         return cls(list(folded), of_byte[_FOLDED], [t.ravel() for t in tables], bits)
