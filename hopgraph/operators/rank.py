@@ -31,7 +31,8 @@ def page_rank(
     """``(vertex, rank)`` for every row of ``vertices`` (column ``vertex``).
 
     ``edges`` has ``src`` and ``dst`` columns; duplicates are removed.  Iteration stops once no
-    rank changes by more than ``tolerance`` relative to its value.
+    rank changes by more than ``tolerance`` relative to its value; if that takes more than
+    ``max_iterations``, it raises instead of returning unfinished ranks.
     """
     links = edges.select("src", "dst").distinct()
     links, _ = reliable_cache(links)
@@ -70,6 +71,8 @@ def page_rank(
         dangling = stats["dangling"] or 0.0
         if stats["change"] is not None and stats["change"] <= tolerance:
             break
+    else:
+        raise RuntimeError(f"Ranks still change by more than {tolerance} after {max_iterations} iterations")
     links.unpersist()
     table.unpersist()
     return ranks.select("vertex", "rank")

@@ -155,14 +155,3 @@ def rows_per_load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             counts[load_id] = counts.get(load_id, 0) + int(n)
     if counts:
         yield pd.DataFrame({"load_id": list(counts.keys()), "edges": list(counts.values())})
-
-
-# The two constant rows a partition function emits for every partition, whatever its input.
-PARTITION_GREETING_ROWS = [("hi", "man"), ("hi", "man2")]
-
-
-def greeting_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Ignore the partition's rows and emit the two constant rows."""
-    for _ in batches:
-        pass
-    yield pd.DataFrame(PARTITION_GREETING_ROWS, columns=["id", "id2"])

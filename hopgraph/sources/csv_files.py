@@ -24,6 +24,7 @@ def read_csv_strings(spark: SparkSession, path: str, header: bool = True, schema
         .option("escape", '"')
         .option("nullValue", _NO_NULL_TEXT)
         .option("mode", "FAILFAST")
+        .option("lineSep", "\n")
     )
     if schema is not None:
         reader = reader.schema(schema)
@@ -38,5 +39,6 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overw
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("lineSep", "\n")
         .csv(path)
     )

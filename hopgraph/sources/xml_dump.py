@@ -5,6 +5,8 @@ held in one large file is read either whole (one task per file, as Spark's XML r
 parallel pieces: the file is cut at every ``</page>`` by the line reader, which splits files at
 byte ranges and hands each record to exactly one piece, and each record is parsed with
 ``from_xml``.  The piece-wise read requires that no CDATA section or comment holds ``</page>``.
+
+A malformed page fails the read: the parser could otherwise skip every later page of its file unseen.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 # Only what link jobs need: the title and the text of the dumped revision.
 PAGE_TEXT_SCHEMA = "title STRING, revision STRUCT<text: STRUCT<_VALUE: STRING>>"
 
-_XML_OPTIONS = {"rowTag": "page", "ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
+_XML_OPTIONS = {"rowTag": "page", "ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
 
 
 def read_page_dump(spark: SparkSession, path: str, schema: str = PAGE_TEXT_SCHEMA) -> DataFrame:
@@ -29,7 +31,7 @@ def read_page_dump_split(spark: SparkSession, path: str, schema: str = PAGE_TEXT
     start = F.instr(F.col("value"), "<page>")
     page_xml = F.concat(F.expr("substring(value, instr(value, '<page>'))"), F.lit("</page>"))
     parsed = records.where(start > 0).select(
-        F.from_xml(page_xml, schema, {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}).alias("page")
+        F.from_xml(page_xml, schema, {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}).alias("page")
     )
     return parsed.select("page.*")
 

@@ -20,3 +20,14 @@ def test_python_and_native_link_extraction_agree(spark, texts):
     native = {r["i"]: r["links"] for r in df.select("i", wiki_links("text").alias("links")).collect()}
     for i, text in enumerate(texts):
         assert links_in_text(text) == native[i], repr(text)
+
+
+def test_rank_raises_when_it_does_not_converge(spark):
+    import pytest
+
+    from hopgraph.operators.rank import page_rank
+
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("a", "c")], "src string, dst string")
+    vertices = spark.createDataFrame([("a",), ("b",), ("c",)], "vertex string")
+    with pytest.raises(RuntimeError, match="iterations"):
+        page_rank(vertices, edges, damping=0.99, tolerance=1e-9, max_iterations=2)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from hopgraph.sources.csv_files import read_csv_strings, write_csv
@@ -103,3 +104,18 @@ def test_hop_job_reads_edge_csv_and_replaces_output(spark, scratch):
     assert sorted(map(tuple, got.collect())) == sorted([("a", 0), ("b", 1), ("c,1", 2), (" d ", 3)])
     raw = [r["value"] for r in read_lines(spark, out_dir).collect()]
     assert sorted(raw) == sorted(["a,0", "b,1", '"c,1",2', " d ,3"])
+
+
+@pytest.mark.parametrize("read", [read_page_dump, read_page_dump_split])
+def test_a_malformed_page_fails_the_read(spark, tmp_path, read):
+    # A made-up dump whose second page has a wrong end tag.
+    page = "<page><title>{}</title><revision><text>x</text></revision></page>"
+    bad = "<page><title>B</titel><revision><text>x</text></revision></page>"
+    (tmp_path / "dump.xml").write_text(f"<mediawiki>{page.format('A')}{bad}{page.format('C')}</mediawiki>")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read(spark, str(tmp_path / "dump.xml")).collect()
+
+
+def test_csv_keeps_carriage_returns(spark, scratch):
+    write_csv(spark.createDataFrame([("a\rb", "c\r")], "name STRING, friend STRING"), scratch, header=True)
+    assert [tuple(r) for r in read_csv_strings(spark, scratch).collect()] == [("a\rb", "c\r")]
