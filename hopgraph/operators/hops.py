@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.session import checkpoint_sized, cut_lineage, reliable_cache
+from hopgraph.session import SALT, checkpoint_sized, cut_lineage, keyed_cache, over_salts
 
 # Largest frontier, in estimated bytes, that is broadcast to the arc scan instead of shuffled.  The
 # size is measured on every frontier (see ``checkpoint_sized``), so long handles count as they are.
@@ -39,8 +39,8 @@ def both_directions(edges: DataFrame, src: str = "name", dst: str = "friend") ->
 
 
 def edges_as_of(edges: DataFrame, as_of: str, time_col: str = "added_at") -> DataFrame:
-    """Edge rows added at or before ``as_of``; rows without a time are not known to exist then."""
-    return edges.where(F.col(time_col) <= F.to_timestamp(F.lit(as_of)))
+    """Edge rows added at or before ``as_of`` (UTC); rows without a time are not known to exist then."""
+    return edges.where(F.col(time_col) <= F.to_timestamp(F.lit(f"{as_of} UTC")))
 
 
 def distinct_arcs(edges: DataFrame, src: str = "name", dst: str = "friend") -> DataFrame:
@@ -69,7 +69,8 @@ def frontier_search(
 ) -> DataFrame:
     """Fewest hops from the ``start`` vertices, which lie at ``first_distance``.
 
-    ``arcs`` holds distinct ``(name, friend)`` pairs.  ``start`` has the ``keys`` columns, ``name``
+    ``arcs`` holds distinct ``(name, friend)`` pairs; they are shuffled once and stay partitioned by
+    name, so that a hop moves only its frontier.  ``start`` has the ``keys`` columns, ``name``
     and, if ``limit_col`` is given, a per-row hop limit: each key runs its own search, and a key
     stops expanding once its distance reaches its limit (a null limit never stops).  The search
     ends when no frontier is left or ``max_distance`` is reached.  Returns ``keys + (name,
@@ -86,15 +87,18 @@ def frontier_search(
     frontier, size, nbytes = checkpoint_sized(start.select(*vertex_cols, *carried).distinct())
     levels = [frontier.select(*vertex_cols, F.lit(first_distance).alias("distance"))]
     distance = first_distance
+    arcs = keyed_cache(arcs, "name", "friend")
     while size > 0 and (max_distance is None or distance < max_distance):
         distance += 1
         active = frontier
         if limit_col:
             active = frontier.where(F.col(limit_col).isNull() | (F.col(limit_col) >= distance))
-        probe = F.broadcast(active) if nbytes <= broadcast_bytes else active
+        if nbytes <= broadcast_bytes:
+            out_of_frontier = arcs.join(F.broadcast(active), "name")
+        else:
+            out_of_frontier = arcs.join(over_salts(active), ["name", SALT])
         reached = (
-            arcs.join(probe, "name")
-            .select(*key_cols, F.col("friend").alias("name"), *carried)
+            out_of_frontier.select(*key_cols, F.col("friend").alias("name"), *carried)
             .distinct()
         )
         seen = _union_all(levels).select(*vertex_cols)
@@ -102,6 +106,7 @@ def frontier_search(
         levels.append(frontier.select(*vertex_cols, F.lit(distance).alias("distance")))
         if compact_every and len(levels) > compact_every:
             levels = [cut_lineage(_union_all(levels))]
+    arcs.unpersist()
     # The levels are checkpointed tables (at most ``compact_every`` of them), so their union is a
     # flat plan and needs no further write.
     return _union_all(levels).select(*vertex_cols, F.col("distance").cast("int").alias("distance"))
@@ -129,11 +134,9 @@ def hop_distances(
     empty.  ``max_hops=None`` searches until no new vertex is found.
     """
     seed = edges.where(F.col(src) == F.lit(source)).select(F.col(src).alias("name"))
-    arcs, _ = reliable_cache(distinct_arcs(edges, src, dst))
-    try:
-        return frontier_search(arcs, seed, max_distance=max_hops, broadcast_bytes=broadcast_bytes)
-    finally:
-        arcs.unpersist()
+    return frontier_search(
+        distinct_arcs(edges, src, dst), seed, max_distance=max_hops, broadcast_bytes=broadcast_bytes
+    )
 
 
 def multi_source_hop_distances(
@@ -152,6 +155,43 @@ def multi_source_hop_distances(
     One search runs per distinct source, as deep as its deepest request, and each request keeps
     the rows within its own limit: distances from a source do not depend on the limit.
     """
+    per_source, wanted = _source_distances(edges, requests, key, source, limit, default_limit, broadcast_bytes)
+    return (
+        per_source.join(wanted, "_source")
+        .where(F.col("distance") <= F.col("_limit"))
+        .select(F.col("_key").alias(key), "name", "distance")
+    )
+
+
+def reach_summary(
+    edges: DataFrame,
+    requests: DataFrame,
+    *,
+    key: str = "request_id",
+    source: str = "source",
+    limit: str = "max_hops",
+    default_limit: int = 3,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """``(key, reached, deepest)``: how many vertices each request reaches and the greatest distance.
+
+    Vertices are counted per source and distance before the requests are joined, so no request is
+    expanded into its vertices.  Requests that reach nothing are absent.
+    """
+    per_source, wanted = _source_distances(edges, requests, key, source, limit, default_limit, broadcast_bytes)
+    counts = per_source.groupBy("_source", "distance").agg(F.count(F.lit(1)).alias("vertices"))
+    return (
+        wanted.join(counts, "_source")
+        .where(F.col("distance") <= F.col("_limit"))
+        .groupBy(F.col("_key").alias(key))
+        .agg(F.sum("vertices").alias("reached"), F.max("distance").alias("deepest"))
+    )
+
+
+def _source_distances(
+    edges: DataFrame, requests: DataFrame, key: str, source: str, limit: str, default_limit: int, broadcast_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Distances from every requested source, and the requests, marked for broadcast if small enough."""
     wanted = requests.where(F.col(source).isNotNull()).select(
         F.col(key).alias("_key"),
         F.col(source).alias("_source"),
@@ -164,20 +204,10 @@ def multi_source_hop_distances(
         .join(names, "_source", "left_semi")
         .select("_source", F.col("_source").alias("name"), "_limit")
     )
-    arcs, _ = reliable_cache(distinct_arcs(edges))
-    try:
-        per_source = frontier_search(
-            arcs, seeds, keys=("_source",), limit_col="_limit", broadcast_bytes=broadcast_bytes
-        )
-    finally:
-        arcs.unpersist()
-    side = F.broadcast(wanted) if request_bytes <= broadcast_bytes else wanted
-    out = (
-        per_source.join(side, "_source")
-        .where(F.col("distance") <= F.col("_limit"))
-        .select(F.col("_key").alias(key), "name", "distance")
+    per_source = frontier_search(
+        distinct_arcs(edges), seeds, keys=("_source",), limit_col="_limit", broadcast_bytes=broadcast_bytes
     )
-    return out
+    return per_source, F.broadcast(wanted) if request_bytes <= broadcast_bytes else wanted
 
 
 def hop_histogram(distances: DataFrame) -> DataFrame:

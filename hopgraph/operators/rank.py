@@ -17,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.session import cut_lineage, persist_now, reliable_cache
-
+from hopgraph.session import SALT, cut_lineage, keyed_cache, over_salts, persist_now, reliable_cache
 
 
 def page_rank(
@@ -34,8 +33,7 @@ def page_rank(
     rank changes by more than ``tolerance`` relative to its value; if that takes more than
     ``max_iterations``, it raises instead of returning unfinished ranks.
     """
-    links = edges.select("src", "dst").distinct()
-    links, _ = reliable_cache(links)
+    links = keyed_cache(edges.select("src", "dst").distinct(), "src", "dst")
     out_deg = links.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("out"))
     table = vertices.select("vertex").distinct().join(out_deg, "vertex", "left").select(
         "vertex", F.coalesce("out", F.lit(0)).alias("out")
@@ -49,7 +47,7 @@ def page_rank(
     for _ in range(max_iterations):
         spread = (1.0 - damping) / n + damping * dangling / n
         contrib = (
-            links.join(ranks.where(F.col("out") > 0), links.src == ranks.vertex)
+            links.join(over_salts(ranks.where(F.col("out") > 0).withColumnRenamed("vertex", "src")), ["src", SALT])
             .groupBy("dst")
             .agg(F.sum(F.col("rank") / F.col("out")).alias("incoming"))
         )

@@ -65,21 +65,40 @@ def bfs_round(state: DataFrame, round_number: int) -> DataFrame:
     return bfs_merge(bfs_expand(state, round_number).unionByName(bfs_settle(state)))
 
 
-def bfs_advance(state: DataFrame, rounds: int = 3, first_round: int = 1, *, on_round=None) -> DataFrame:
+def bfs_advance(state: DataFrame, rounds: int = 3, first_round: int = 1) -> DataFrame:
     """Run ``rounds`` rounds numbered from ``first_round``; returns the state after the last one.
 
-    A round reads the previous state twice (expansion and carry-over), so each round's state is
-    checkpointed; the next round then reads a finished table and the plan never doubles.
-    ``on_round(round_number, state)`` is called after each round, e.g. to save it.
+    The first round merges the neighbour lists of every name, which never change after it.  Later
+    rounds therefore carry only distance and status, and the lists are joined to the last one.  Each
+    round is checkpointed, so the next one reads a finished table.
     """
     current = state.select(*STATE_COLUMNS)
-    for i in range(first_round, first_round + rounds):
-        current = cut_lineage(bfs_round(current, i))
-        if on_round is not None:
-            on_round(i, current)
     if rounds <= 0:
-        current = bfs_merge(current)
-    return current
+        return bfs_merge(current)
+    merged = cut_lineage(bfs_round(current, first_round))
+    labels = merged
+    for i in range(first_round + 1, first_round + rounds):
+        labels = cut_lineage(label_round(labels, merged, i))
+    return with_connections(labels, merged)
+
+
+def label_round(labels: DataFrame, merged: DataFrame, round_number: int) -> DataFrame:
+    """One round on ``(name, distance, status)``, the neighbour lists read from the ``merged`` state."""
+    ready = labels.where(F.col("status") == READY).select(F.col("name").alias("_ready"))
+    opened = merged.join(ready, F.col("name").eqNullSafe(F.col("_ready")), "left_semi")
+    reached = bfs_expand(opened.withColumn("status", F.lit(READY)), round_number)
+    settled = labels.select("name", "distance", if_else("status", READY, DONE, F.col("status")).cast("int").alias("status"))
+    return (
+        reached.select("name", "distance", "status").unionByName(settled)
+        .groupBy("name").agg(F.min("distance").alias("distance"), F.max("status").alias("status"))
+    )
+
+
+def with_connections(labels: DataFrame, merged: DataFrame) -> DataFrame:
+    """State rows of ``labels`` with the neighbour lists of ``merged``; names new since then have none."""
+    lists = merged.select(F.col("name").alias("_name"), "connections")
+    found = labels.select("name", "distance", "status").join(lists, F.col("name").eqNullSafe(F.col("_name")), "left")
+    return found.select("name", F.coalesce("connections", empty_string_array()).alias("connections"), "distance", "status")
 
 
 def next_round(state: DataFrame) -> DataFrame:

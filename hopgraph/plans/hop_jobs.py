@@ -9,7 +9,6 @@ from hopgraph.functions.arrays import empty_string_array
 from hopgraph.operators.adjacency import adjacency_list
 from hopgraph.operators.hops import distinct_arcs, frontier_search, hop_distances
 from hopgraph.operators.traversal import DONE, PENDING, READY
-from hopgraph.session import reliable_cache
 from hopgraph.sources.csv_files import read_csv_strings, write_csv
 
 DISTANCE_SCHEMA = "name STRING, distance INT"
@@ -37,12 +36,9 @@ def round_trace(edges: DataFrame, source: str, rounds: int = 4) -> DataFrame:
     parallel edges kept.  All rounds come from a single search: after round r a vertex h hops
     away is done if h < r, ready if h = r and pending otherwise.
     """
-    arcs, _ = reliable_cache(distinct_arcs(edges))
+    arcs = distinct_arcs(edges)
     first = arcs.where(F.col("name") == F.lit(source)).select(F.col("friend").alias("name"))
-    try:
-        reached = frontier_search(arcs, first, first_distance=1, max_distance=rounds)
-    finally:
-        arcs.unpersist()
+    reached = frontier_search(arcs, first, first_distance=1, max_distance=rounds)
     listed = adjacency_list(edges).withColumn("_listed", F.lit(True))
     vertices = listed.join(reached.withColumnRenamed("distance", "_h"), "name", "full")
     r = F.col("round")

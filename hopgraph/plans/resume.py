@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.operators.traversal import STATE_COLUMNS, bfs_merge, bfs_round, next_round
+from hopgraph.operators.traversal import STATE_COLUMNS, bfs_merge, bfs_round, label_round, next_round, with_connections
 
 PROGRESS_SCHEMA = "round INT, first_round INT, last_round INT"
 
@@ -62,8 +62,13 @@ def resume_traversal(state: DataFrame, store: str, rounds: int = 3, stop_after:
     for i in range(done + 1, last + 1):
         if stop_after is not None and ran >= stop_after:
             break
-        bfs_round(current, i).write.mode("overwrite").parquet(_round_path(store, i))
+        # The first round holds the merged neighbour lists; later ones hold only distance and status.
+        step = bfs_round(current, i) if i == first else label_round(current, spark.read.parquet(_round_path(store, first)), i)
+        step.write.mode("overwrite").parquet(_round_path(store, i))
         spark.createDataFrame([(i, first, last)], PROGRESS_SCHEMA).write.mode("append").parquet(_progress_path(store))
         current = spark.read.parquet(_round_path(store, i))
         ran += 1
-    return current
+        done = i
+    if done < first:
+        return current
+    return with_connections(current, spark.read.parquet(_round_path(store, first)))

@@ -297,10 +297,7 @@ FROM req JOIN best ON best.source = req.source WHERE best.d <= req.lim
 def request_reach_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per request, how many vertices it reaches and its greatest distance."""
     requests = read_table(spark, folder, "hop_requests")
-    rows = hops.multi_source_hop_distances(_edges(spark, folder), requests)
-    per_request = rows.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("reached"), F.max("distance").alias("deepest")
-    )
+    per_request = hops.reach_summary(_edges(spark, folder), requests)
     return requests.select("request_id").join(per_request, "request_id", "left").select(
         "request_id",
         F.coalesce(F.col("reached"), F.lit(0)).cast("bigint").alias("reached"),

@@ -12,12 +12,15 @@ import tempfile
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Bytes added per row when estimating a table's size for a broadcast decision.
 ROW_OVERHEAD_BYTES = 32
+# Parts that the rows of one key are spread over in a keyed cache, and the column that tells them apart.
+SALTS = 16
+SALT = "_salt"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -64,26 +67,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def checkpoint_sized(df: DataFrame, *extra: Column) -> tuple:
     """Checkpoint ``df``; return it with its row count and an upper estimate of its size in bytes.
 
-    Both figures come from one pass over the checkpointed rows: strings count their UTF-8 bytes,
-    every other column eight bytes, plus a fixed per-row overhead.  Callers use the size to decide
-    whether a table may be broadcast.  Any ``extra`` aggregate columns are computed in the same
-    pass and returned after the size.
+    Both figures are observed while the rows are written: strings count their UTF-8 bytes, every
+    other column eight bytes, plus a fixed per-row overhead.  Callers use the size to decide whether
+    a table may be broadcast.  Any ``extra`` aggregate columns are observed too and returned after
+    the size.
     """
-    kept = cut_lineage(df)
     widths = [
         F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if f.dataType.typeName() == "string" else F.lit(8)
-        for f in kept.schema.fields
+        for f in df.schema.fields
     ]
     row_bytes = sum(widths, F.lit(ROW_OVERHEAD_BYTES))
-    stats = kept.agg(F.count(F.lit(1)), F.sum(row_bytes.cast("bigint")), *extra).first()
-    return (kept, int(stats[0]), int(stats[1] or 0), *stats[2:])
-
-
-def checkpoint_now(df: DataFrame) -> tuple[DataFrame, int]:
-    """Write ``df`` to the reliable checkpoint folder, cutting its lineage; return it with its count."""
-    checkpoint_root(df.sparkSession)
-    kept = df.checkpoint(eager=True)
-    return kept, kept.count()
+    seen = Observation()
+    more = [c.alias(f"extra{k}") for k, c in enumerate(extra)]
+    kept = cut_lineage(df.observe(seen, F.count(F.lit(1)).alias("rows"), F.sum(row_bytes.cast("bigint")).alias("bytes"), *more))
+    found = seen.get
+    return (kept, int(found["rows"]), int(found["bytes"] or 0), *(found[f"extra{k}"] for k in range(len(extra))))
 
 
 def reliable_cache(df: DataFrame) -> tuple[DataFrame, int]:
@@ -96,6 +94,23 @@ def reliable_cache(df: DataFrame) -> tuple[DataFrame, int]:
     return persist_now(cut_lineage(df))
 
 
+def keyed_cache(df: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Checkpoint ``df`` and cache it partitioned by ``key`` and a salt drawn from ``spread_by``.
+
+    An iterative job joins the result to :func:`over_salts` of a changing table on ``key`` and
+    ``SALT``: only the changing table is shuffled, and a key with a third of all rows is spread over
+    many partitions.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = cut_lineage(df).withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
+    return salted.repartition(partitions, key, SALT).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def over_salts(df: DataFrame) -> DataFrame:
+    """Every row of ``df`` once for each salt of :func:`keyed_cache`."""
+    return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
