@@ -12,6 +12,7 @@ from hopgraph.operators import hops, sketches, user_code
 from hopgraph.operators.components import component_sizes as components_sized
 from hopgraph.operators.components import weak_components as components_of
 from hopgraph.operators.traversal import bfs_seed as seed_state
+from hopgraph.plans import edge_history
 from hopgraph.plans.hop_jobs import DISTANCE_SCHEMA
 from hopgraph.plans.hop_jobs import round_status_counts as status_counts
 from hopgraph.plans.hop_jobs import round_trace
@@ -472,3 +473,24 @@ paths(name, distance, path) AS (
   JOIN d ON d.name = p.name AND d.distance = paths.distance + 1)
 SELECT name, CAST(distance AS INTEGER) AS distance, path FROM paths
 """
+
+
+def clean_edge_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The edge table with spellings of one handle merged and every edge once."""
+    return edge_history.clean_edge_list(_edges(spark, folder))
+
+
+def daily_graph_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """New and total edges and handles of every day."""
+    return edge_history.daily_graph_growth(_edges(spark, folder))
+
+
+DAILY_GRAPH_GROWTH_SQL = """
+WITH e AS (SELECT name, friend, CAST(MIN(added_at) AS DATE) AS day FROM friend_edges
+           WHERE name IS NOT NULL AND friend IS NOT NULL GROUP BY ALL HAVING MIN(added_at) IS NOT NULL),
+     h AS (SELECT handle, MIN(day) AS day FROM (SELECT name AS handle, day FROM e UNION ALL SELECT friend, day FROM e) GROUP BY handle),
+     d AS (SELECT CAST(unnest(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS DATE) AS day FROM e),
+     n AS (SELECT day, (SELECT COUNT(*) FROM e WHERE e.day = d.day) AS new_edges, (SELECT COUNT(*) FROM h WHERE h.day = d.day) AS new_handles FROM d)
+SELECT day, new_edges, new_handles, CAST(SUM(new_edges) OVER (ORDER BY day) AS BIGINT) AS edges,
+       CAST(SUM(new_handles) OVER (ORDER BY day) AS BIGINT) AS handles FROM n
+"""

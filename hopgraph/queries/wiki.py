@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hopgraph.functions.links import extract_all
 from hopgraph.operators.user_code import links_in_text, scalar_udf as as_column_function
-from hopgraph.plans import link_jobs
+from hopgraph.plans import link_jobs, link_targets
 from hopgraph.plans.pages import upsert_pages
 from hopgraph.session import read_table, work_dir
 
@@ -136,3 +136,13 @@ SELECT id, arg_max(title, (revision.timestamp, revision.id, title, revision.text
        max((revision.timestamp, revision.id, title, revision.text._VALUE))[4] AS text
 FROM wiki_dump WHERE revision IS NOT NULL GROUP BY id
 """
+
+
+def link_target_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct link of every page with the existing title it leads to."""
+    return link_targets.link_target_titles(page_links_table(spark, folder), _dump(spark, folder).select("title"))
+
+
+def page_link_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages in, pages out and broken links of every title, to find orphans and dead ends."""
+    return link_targets.page_link_audit(_dump(spark, folder))

@@ -15,25 +15,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Only what link jobs need: the title and the text of the dumped revision.
-PAGE_TEXT_SCHEMA = "title STRING, revision STRUCT<text: STRUCT<_VALUE: STRING>>"
+# The text is read as a plain string, because Spark drops text of nothing but white space from an
+# element read as a struct; rows hold it as ``revision.text._VALUE``, as with Spark's own inference.
+PAGE_TEXT_SCHEMA = "title STRING, revision STRUCT<text: STRING>"
+# No real text equals this marker; with the default null text, white space alone would read as null.
+_NO_NULL_TEXT = "\u0000"
 
-_XML_OPTIONS = {"rowTag": "page", "ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
+_XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST", "nullValue": _NO_NULL_TEXT}
 
 
-def read_page_dump(spark: SparkSession, path: str, schema: str = PAGE_TEXT_SCHEMA) -> DataFrame:
-    """Read a dump with row tag ``page`` and the given schema, one task per file."""
-    return spark.read.format("xml").options(**_XML_OPTIONS).schema(schema).load(path)
+def _nested(pages: DataFrame) -> DataFrame:
+    text = F.when(F.col("revision.text") != "", F.col("revision.text"))
+    return pages.select("title", F.struct(F.struct(text.alias("_VALUE")).alias("text")).alias("revision"))
 
 
-def read_page_dump_split(spark: SparkSession, path: str, schema: str = PAGE_TEXT_SCHEMA) -> DataFrame:
+def read_page_dump(spark: SparkSession, path: str) -> DataFrame:
+    """Read title and text of a dump with row tag ``page``, one task per file; empty text is null."""
+    return _nested(spark.read.format("xml").options(rowTag="page", **_XML_OPTIONS).schema(PAGE_TEXT_SCHEMA).load(path))
+
+
+def read_page_dump_split(spark: SparkSession, path: str) -> DataFrame:
     """Read a dump in parallel byte-range pieces; gives the same rows as :func:`read_page_dump`."""
     records = spark.read.option("lineSep", "</page>").text(path)
     start = F.instr(F.col("value"), "<page>")
     page_xml = F.concat(F.expr("substring(value, instr(value, '<page>'))"), F.lit("</page>"))
     parsed = records.where(start > 0).select(
-        F.from_xml(page_xml, schema, {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}).alias("page")
+        F.from_xml(page_xml, PAGE_TEXT_SCHEMA, _XML_OPTIONS).alias("page")
     )
-    return parsed.select("page.*")
+    return _nested(parsed.select("page.*"))
 
 
 def write_page_dump(pages: DataFrame, path: str, mode: str = "overwrite") -> None:
