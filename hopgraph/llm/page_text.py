@@ -122,12 +122,12 @@ class PageText:
         }
 
     def text(self, template: list[str]) -> str:
-        """Main text with single spaces, from the innermost slot of the template that the page has.
+        """Main text with single spaces, from the innermost slot of the template that holds most of this page's text.
 
         A page without one, or a host with too few pages for a template, is judged by itself.
         """
-        known = [s for s in template if s in self.elements]
-        slot = max(known, key=lambda s: s.count("/")) if known else innermost(self.slots())
+        sizes = self.slots()
+        slot = innermost({s: n for s, n in sizes.items() if s in template}, sizes) or innermost(sizes, sizes)
         parts: list[str] = []
         for path, new_block, text in self.pieces:
             if new_block:
@@ -137,9 +137,9 @@ class PageText:
         return " ".join("".join(parts).split())
 
 
-def innermost(sizes: dict[str, int]) -> str:
-    """The deepest element that holds most of the text; empty, for the whole page, if none does."""
-    most = MAIN_SHARE * max(sizes.values(), default=0)
+def innermost(sizes: dict[str, int], page: dict[str, int]) -> str:
+    """The deepest element that holds most of the text of a page; empty, for the whole page, if none does."""
+    most = MAIN_SHARE * max(page.values(), default=0)
     return max((p for p, n in sizes.items() if n >= most), key=lambda p: (p.count("/"), sizes[p]), default="")
 
 
