@@ -1,15 +1,4 @@
-"""Main text of web pages by deducing the template of each host.
-
-The pages of one host are filled from templates.  An element belongs to a template if it occurs in
-step with others: elements that occur equally often on every page form an equivalence class.  The
-pages that share such a class share a layout, and its elements, which nest in one another, bound the
-slots that the host fills anew for each page.  The innermost element of a class that still holds most
-of the text is the slot of the main text.
-
-Occurrence vectors are never built.  Each is kept as one combined hash of its entries, which is equal
-for elements that occur in step and can be put together in any order, so a host with a third of all
-pages costs no task more than another.
-"""
+"""Main text of web pages: what isn't set aside by its element or its names."""
 
 from __future__ import annotations
 
@@ -19,15 +8,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopgraph.llm.storage import stored
 from hopgraph.session import read_table
 
-#: Share of a layout's text, menus and the like left out, that the slot of the main text holds.
-MAIN_SHARE = 0.6
-
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|template|noscript|iframe|svg|textarea|select|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -41,8 +26,8 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd labe
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a new one of the same kind ends.
 _ENDED_BY_NEXT = set("p li dt dd tr td th option".split())
-#: Elements that can be the slot of a page's main text.
-CONTAINERS = set("article main section div td body".split())
+#: Paths of text within an article and within the main element.
+_ARTICLE, _MAIN = re.compile(r"/article(?:[./]|$)"), re.compile(r"/main(?:[./]|$)")
 #: Elements that never hold main text, and words in their class, id or role that say the same.
 SIDE_ELEMENTS = set("nav aside form footer button head dialog menu".split())
 SIDE_NAMES = set(
@@ -101,76 +86,23 @@ class PageText:
             return False
         return new_block
 
-    def sizes(self) -> dict[str, int]:
-        """Characters of possible main text within every element that isn't itself aside."""
-        sizes = dict.fromkeys((p for p in self.elements if p not in self.side), 0)
-        for path, _, text in self.pieces:
-            if path not in self.side:
-                while path:
-                    sizes[path] += len(text)
-                    path = path.rpartition("/")[0]
-        return sizes
-
-    def slots(self) -> dict[str, int]:
-        """Sizes of the elements that occur once and may be the slot of the main text; an article is never cut up."""
-        return {
-            path: size
-            for path, size in self.sizes().items()
-            if self.elements[path] == 1
-            and path.rpartition("/")[2].partition(".")[0] in CONTAINERS
-            and not re.search(r"/article[./]", path.rpartition("/")[0] + "/")
-        }
-
-    def text(self, template: list[str]) -> str:
-        """Main text with single spaces, from the innermost slot of the template that holds most of this page's text.
-
-        A page without one, or a host with too few pages for a template, is judged by itself.
-        """
-        sizes = self.slots()
-        slot = innermost({s: n for s, n in sizes.items() if s in template}, sizes) or innermost(sizes, sizes)
-        parts: list[str] = []
-        for path, new_block, text in self.pieces:
-            if new_block:
-                parts.append(" ")
-            if path not in self.side and (path == slot or path.startswith(slot + "/")):
-                parts.append(text)
-        return " ".join("".join(parts).split())
-
-
-def innermost(sizes: dict[str, int], page: dict[str, int]) -> str:
-    """The deepest element that holds most of the text of a page; empty, for the whole page, if none does."""
-    most = MAIN_SHARE * max(page.values(), default=0)
-    return max((p for p, n in sizes.items() if n >= most), key=lambda p: (p.count("/"), sizes[p]), default="")
+    def main(self) -> list[tuple[str, bool, str]]:
+        """All pieces, with an empty text for those outside the main text.
 
+        That is what articles hold if it is most of the page's possible main text, else what ``main``
+        holds if that is, else all that isn't aside: no other element tells that the rest can go.
+        """
+        own = [(path, new_block, "" if path in self.side else text) for path, new_block, text in self.pieces]
+        size = sum(len(text) for _, _, text in own)
+        for within in (_ARTICLE, _MAIN):
+            part = [(path, new_block, text if within.search(path) else "") for path, new_block, text in own]
+            if 2 * sum(len(text) for _, _, text in part) > size:
+                return part
+        return own
 
-def _slot_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hosts, pages, sources = (c.to_pylist() for c in batch.columns)
-        rows = [(h, n, *slot) for h, n, source in zip(hosts, pages, sources, strict=True) for slot in PageText.of(source).slots().items()]
-        columns = list(zip(*rows, strict=True)) or [()] * 4
-        types = [pa.string(), pa.int64(), pa.string(), pa.int64()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "page", "path", "chars"])
-
-
-def host_templates(pages: DataFrame) -> DataFrame:
-    """``(host, slots)``: the elements that hold the main text of each host's layouts.
-
-    ``pages`` has ``host``, ``page`` (a number of its own for every page) and ``html``.  A layout
-    needs two pages.
-    """
-    elements = pages.select("host", "page", "html").mapInArrow(_slot_rows, "host string, page bigint, path string, chars bigint")
-    in_step = elements.groupBy("host", "path").agg(
-        F.bit_xor(F.xxhash64("page")).alias("vector"), F.count(F.lit(1)).alias("pages"), F.sum("chars").alias("chars")
-    )
-    layout = Window.partitionBy("host", "vector")
-    depth = F.size(F.split("path", "/"))
-    return (
-        in_step.where("pages > 1")
-        .withColumn("all_chars", F.max("chars").over(layout))
-        .where(F.col("chars") >= MAIN_SHARE * F.col("all_chars"))
-        .groupBy("host", "vector").agg(F.max_by("path", F.struct(depth, "chars", "path")).alias("slot"))
-        .groupBy("host").agg(F.collect_set("slot").alias("slots"))
-    )
+    def text(self) -> str:
+        """Main text with single spaces."""
+        return " ".join("".join(" " * new_block + text for _, new_block, text in self.main()).split())
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -178,23 +110,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The text is the article without menus, headers, footers, side bars, notices, adverts, forms,
     comments and code.  Character references are decoded, white space within a block becomes one
-    space, and blocks are joined by one.  A null or empty page has an empty text; pages without a
-    host in their address share a template.  Repeated rows are kept.
+    space, and blocks are joined by one.  A null or empty page has an empty text.  Repeated rows are kept.
     """
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][^:/]*://([^/?#]*)", 1)), F.lit(""))
-    rows = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    templates = stored(host_templates(rows.withColumn("page", F.xxhash64("page_id", "url"))), "page-templates")
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [PageText.of(h).text(s or []) for h, s in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
+            found = [PageText.of(s or "").text() for s in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string())], ["page_id", "url", "text"])
 
     id_type = pages.schema["page_id"].dataType.simpleString()
-    return (
-        rows.join(templates, "host", "left").select("page_id", "url", "html", "slots")
-        .mapInArrow(texts, f"page_id {id_type}, url string, text string")
-    )
+    return pages.select("page_id", "url", "html").mapInArrow(texts, f"page_id {id_type}, url string, text string")
 
 
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
