@@ -1,9 +1,19 @@
-"""Main text of web pages: what isn't set aside by its element or its names."""
+"""Main text of web pages by deducing the template of each host.
+
+The pages of one host are filled from templates.  A line of text belongs to the template if it occurs
+in step with the element around it, that is on every page that has text in that element: menus, notices
+and calls to subscribe do, whatever their names, while the text that a page is made for changes.
+
+Occurrences are only counted, never listed, and counts can be put together in any order, so a host with
+a third of all pages costs no task more than another.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -11,8 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopgraph.llm.storage import stored
 from hopgraph.session import read_table
 
+#: A line is judged once so many pages have text in its element; fewer may share one by chance.
+TEMPLATE_PAGES = 5
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|template|noscript|iframe|svg|textarea|select|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -28,13 +42,18 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 _ENDED_BY_NEXT = set("p li dt dd tr td th option".split())
 #: Paths of text within an article and within the main element.
 _ARTICLE, _MAIN = re.compile(r"/article(?:[./]|$)"), re.compile(r"/main(?:[./]|$)")
-#: Elements that never hold main text, and words in their class, id or role that say the same.
+_PROPER = re.compile(r"/(?:article|main)(?:[./]|$)")
+#: Elements that name what follows them; they stay while it does.
+LABELS = set("h1 h2 h3 h4 h5 h6 dt th caption legend figcaption summary".split())
+#: Elements that never hold main text, and words in their class, id or role that hint at the same.
 SIDE_ELEMENTS = set("nav aside form footer button head dialog menu".split())
 SIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer menu modal nav navbar navigation newsletter notice notices notification popup promo promotion related "
     "replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+#: What follows these words tells of another element: ``no-sidebar``, ``has-comments``.
+_OTHERS = re.compile(r"(?:^|[-_])(?:no|not|with|without|has|hide)[-_].*")
 
 
 @dataclass
@@ -43,14 +62,13 @@ class PageText:
 
     #: ``(path of the element, whether a block ends before the piece, text)``.
     pieces: list[tuple[str, bool, str]] = field(default_factory=list)
-    elements: dict[str, int] = field(default_factory=dict)
     side: set[str] = field(default_factory=set)
 
     @classmethod
     def of(cls, source: str) -> PageText:
         page = cls()
         open_: list[tuple[str, str]] = [("", "")]
-        at, new_block = 0, True
+        at, new_block, hints = 0, True, set()
         for m in _MARKUP.finditer(source):
             new_block = page._add(open_[-1][1], new_block, source[at : m.start()])
             at = m.end()
@@ -72,14 +90,31 @@ class PageText:
             while open_[-1][0] in INLINE and tag not in INLINE or tag in _ENDED_BY_NEXT and open_[-1][0] == tag:
                 open_.pop()
             path = f"{open_[-1][1]}/{'.'.join([tag, *names])}"
-            words = {w for name in names for w in re.split(r"[-_]", name)}
-            if open_[-1][1] in page.side or tag in SIDE_ELEMENTS or words & SIDE_NAMES or tag == "header" and "article" not in path:
+            if open_[-1][1] in page.side or tag in SIDE_ELEMENTS or tag == "header" and "article" not in path:
                 page.side.add(path)
-            page.elements[path] = page.elements.get(path, 0) + 1
+            elif SIDE_NAMES.intersection(w for name in names for w in re.split(r"[-_]", _OTHERS.sub("", name))):
+                hints.add(path)
             open_.append((tag, path))
         page._add(open_[-1][1], new_block, source[at:])
+        if hints:
+            page._follow(hints)
         return page
 
+    def _follow(self, hints: set[str]) -> None:
+        """Set aside the elements whose names hint at it, unless they hold most of the text.
+
+        Where a page has articles or a main element, most of their text counts.
+        """
+        sizes: Counter[str] = Counter()
+        for path, _, text in self.pieces:
+            if path not in self.side:
+                sizes[path] += len(text.strip())
+        judged = {p: n for p, n in sizes.items() if n and _PROPER.search(p)} or sizes
+        for hint in hints:
+            inside = [p for p in sizes if p == hint or p.startswith(hint + "/")]
+            if 2 * sum(judged.get(p, 0) for p in inside) <= sum(judged.values()):
+                self.side.update(inside)
+
     def _add(self, path: str, new_block: bool, text: str) -> bool:
         if text:
             self.pieces.append((path, new_block, html.unescape(text)))
@@ -100,9 +135,70 @@ class PageText:
                 return part
         return own
 
-    def text(self) -> str:
-        """Main text with single spaces."""
-        return " ".join("".join(" " * new_block + text for _, new_block, text in self.main()).split())
+    def lines(self) -> list[tuple[str, str]]:
+        """``(path, text)`` of every block of the main text that isn't blank, with single spaces."""
+        found, path, parts = [], "", []
+        for at, new_block, text in [*self.main(), ("", True, "")]:
+            if new_block:
+                if line := " ".join("".join(parts).split()):
+                    found.append((path, line))
+                path, parts = "", []
+            if not path and text.strip():
+                path = at
+            parts.append(text)
+        return found
+
+    def text(self, template: set[int]) -> str:
+        """Main text with single spaces, without the lines of the template."""
+        lines = [(path, line, bool(template) and _number(path, line) in template) for path, line in self.lines()]
+        changing = {path.rpartition("/")[0] for path, _, fixed in lines if not fixed}
+        return " ".join(line for path, line, fixed in lines if not fixed or _is_label(path) and path.rpartition("/")[0] in changing)
+
+
+def _is_label(path: str) -> bool:
+    return path.rpartition("/")[2].partition(".")[0] in LABELS
+
+
+def _number(*parts: str) -> int:
+    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line of a page once, and a row without a line for each element that has some."""
+    for batch in batches:
+        rows = []
+        for host, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            lines = dict.fromkeys(PageText.of(source).lines())
+            page, sizes = _number(*(line for _, line in lines)), Counter()
+            for path, line in lines:
+                sizes[path] += len(line)
+                rows.append((host, _number(path), _number(path, line), page, len(line)))
+            rows += [(host, _number(path), None, page, size) for path, size in sizes.items()]
+        columns = list(zip(*rows, strict=True)) or [()] * 5
+        types = [pa.string(), *[pa.int64()] * 4]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "element", "line", "page", "chars"])
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``(host, template)``: the numbers of the lines that belong to the template of each host.
+
+    ``pages`` has ``host`` and ``html``.  Where such lines are most of a host's text, its pages are
+    copies of one another rather than filled from a template, and it has none.
+    """
+    rows = pages.select("host", "html").mapInArrow(_line_rows, "host string, element bigint, line bigint, page bigint, chars bigint")
+    counts = stored(
+        rows.groupBy("host", "element", "line")
+        .agg(F.count(F.lit(1)).alias("pages"), F.min("page").alias("first"), F.max("page").alias("last"), F.sum("chars").alias("chars"))
+        .where(f"line IS NULL OR pages >= {TEMPLATE_PAGES} AND first != last"),
+        "page-lines",
+    )
+    elements = counts.where("line IS NULL")
+    in_step = counts.where("line IS NOT NULL").join(elements.select("host", "element", "pages"), ["host", "element", "pages"])
+    templates = in_step.groupBy("host").agg(F.collect_set("line").alias("template"), F.sum("chars").alias("fixed"))
+    return (
+        templates.join(elements.groupBy("host").agg(F.sum("chars").alias("all")), "host")
+        .where("2 * fixed <= all").select("host", "template")
+    )
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -110,16 +206,23 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The text is the article without menus, headers, footers, side bars, notices, adverts, forms,
     comments and code.  Character references are decoded, white space within a block becomes one
-    space, and blocks are joined by one.  A null or empty page has an empty text.  Repeated rows are kept.
+    space, and blocks are joined by one.  A null or empty page has an empty text; pages without a
+    host in their address share a template.  Repeated rows are kept.
     """
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][^:/]*://([^/?#]*)", 1)), F.lit(""))
+    rows = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
+    templates = stored(host_templates(rows), "page-templates")
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [PageText.of(s or "").text() for s in batch.column(2).to_pylist()]
+            found = [PageText.of(h).text(set(t or ())) for h, t in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string())], ["page_id", "url", "text"])
 
     id_type = pages.schema["page_id"].dataType.simpleString()
-    return pages.select("page_id", "url", "html").mapInArrow(texts, f"page_id {id_type}, url string, text string")
+    return (
+        rows.join(templates, "host", "left").select("page_id", "url", "html", "template")
+        .mapInArrow(texts, f"page_id {id_type}, url string, text string")
+    )
 
 
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
