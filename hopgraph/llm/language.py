@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from hopgraph.llm.words import text_slices
 from hopgraph.session import read_table
 
-#: Labelled text used per language, in bytes, from at most so many rows of at most so many bytes.
+#: Labelled text used per language, in bytes, from about so many rows and at most so many characters of each.
 LEARNED_BYTES = 25_000
 LEARNED_ROWS = 100
-LEARNED_ROW_BYTES = 20_000
+LEARNED_ROW_CHARS = 5_000
 #: Texts are parsed in pieces of this many bytes side by side; a phrase ends with its piece.
 PIECE_BYTES = 256
 UNDETERMINED = "und"
@@ -121,20 +121,27 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
-    """Build the automata from a bounded sample of ``labelled (doc_id, text, lang)``, the same in every run."""
-    usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").where(
-        F.octet_length("text").between(1, LEARNED_ROW_BYTES)
-    )
+    """Build the automata from a bounded sample of ``labelled (doc_id, text, lang)``, the same in every run.
+
+    Of a long text the middle is learned, away from title pages and licences.
+    """
+    middle = f"substring(text, 1 + greatest(0, length(text) - {LEARNED_ROW_CHARS}) div 2, {LEARNED_ROW_CHARS})"
+    usable = labelled.where("text != '' AND lang IS NOT NULL")
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     rows = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("rows")).collect()
     share = F.create_map(*[F.lit(x) for lang, n in rows for x in (lang, LEARNED_ROWS / n)]) if rows else F.lit(None)
     texts: dict[str, bytes] = {}
     if rows:
-        for lang, text in usable.where(chance < share[F.col("lang")]).orderBy(chance, "doc_id").select("lang", "text").collect():
+        for lang, text in usable.where(chance < share[F.col("lang")]).orderBy(chance, "doc_id").selectExpr("lang", middle).collect():
             texts[lang] = (texts.get(lang, b"") + b" " + text.encode())[:LEARNED_BYTES]
     return LanguageModel.of(texts)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; null has none."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to ``docs (text, ...)``, whose columns come back as struct ``doc``.
 
@@ -162,7 +169,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     doc = docs.select(F.struct("*").alias("doc"))
     found = doc.select("doc", "doc.text").mapInArrow(predict, f"doc {doc.schema['doc'].dataType.simpleString()}, lang_pred string, score double")
-    known = F.coalesce(F.col("doc.text").rlike(r"\p{L}"), F.lit(False)) & (F.col("lang_pred") != UNDETERMINED)
+    known = has_letter(F.col("doc.text")) & (F.col("lang_pred") != UNDETERMINED)
     return found.select(
         "doc",
         F.when(known, F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
