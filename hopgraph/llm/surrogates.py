@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
 import re
 from collections.abc import Iterator
 
@@ -34,16 +35,26 @@ _VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу"}
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _NAME = r"[^\W\d_]*[^\W\d_a-zа-яß-ÿ][^\W\d_]+"
+_KEY_NAMES = r"(?i:token|secret|(?:api|access|secret|private|auth|client)[_ -]?key)"
 ENTITIES = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
-    r"|(?P<secret>\bAKIA[0-9A-Z]{16}\b|(?<=[Pp]assword=)[^\s\"']+|(?:(?<=[Tt]oken = [\"'])|(?<=[Tt]oken=)|(?<=[Ss]ecret=)|(?<=[Kk]ey=))[\w+/=-]{8,})"
+    r"|-----BEGIN [A-Z ]*PRIVATE KEY-----(?P<block>(?:(?!-----)[\s\S])+(?=-----END)|(?:\s+[\w+/=]{20,})+)"
+    r"|(?P<secret>\bAKIA[0-9A-Z]{16}\b|(?<=[Kk]ey=)[\w+/=-]{8,})"
+    r"|(?i:password|passwd|passphrase|pwd)[\"']?[ \t]*[:=][ \t]*[\"']?(?P<password>(?<=\")[^\"\n]+|(?<=')[^'\n]+|[^\s\"']+)"
+    rf"|{_KEY_NAMES}[\"']?(?:=[\"']?|[ \t]*[:=][ \t]*(?:[\"']|(?=[\w+/=.-]*\d)))(?P<credential>[\w+/=-]{{8,}}(?:\.[\w+/=-]{{8,}})*)"
+    r"|(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)"
+    r"|(?P<ipv6>(?<![\w:.])(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{0,4}(?![\w:]|\.\d))"
     rf"|(?P<ip>(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\d]|\.\d))"
     r"|(?P<card>(?<![\d.,-])\d(?:[ -]?\d){12,18}(?![\d]|[.,-]\d))"
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{3}\) ?)\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d))"
+    r"|(?<![\w.,+/-])(?:(?P<social>\d{3}-\d\d-\d{4})|(?P<national>(?:1[ .-])?\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}|0\d{1,4}(?:[ ./-]\d{2,8}){1,5}))(?!\w|[.,/-]\d)"
     rf"|\b(?P<title>{'|'.join(MALE_TITLES + FEMALE_TITLES)})\b\.? (?P<name>{_NAME}(?: {_NAME})?)"
 )
-#: Texts without any of these characters or titles hold no entity.
-_POSSIBLE = re.compile(rf"[\d@]|[Pp]assword=|[Tt]oken|[Ss]ecret=|[Kk]ey=|{'|'.join(MALE_TITLES + FEMALE_TITLES)}")
+_DATE = re.compile(r"\d\d([ ./-])\d\d\1\d{2,4}")
+#: Kinds of text that look different but are one kind of entity.
+_SAME_KIND = {"block": "secret", "password": "secret", "credential": "secret", "national": "phone"}
+#: Texts without any of these characters or words hold no entity.
+_POSSIBLE = re.compile(rf"[\d@]|(?i:passw|pwd|passphrase|token|secret|key)|::|{'|'.join(MALE_TITLES + FEMALE_TITLES)}")
 
 
 def _checked(digits: str) -> bool:
@@ -52,6 +63,20 @@ def _checked(digits: str) -> bool:
     return sum(v - 9 * (v > 9) for v in values) % 10 == 0
 
 
+def _iban_rest(iban: str) -> int:
+    """Remainder of an account number by 97; 1 if its check digits are right."""
+    bare = iban.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in bare[4:] + bare[:4])) % 97
+
+
+def _is_address(text: str) -> bool:
+    """Whether a text is an IPv6 address of some machine, not a time or a name in code."""
+    try:
+        return re.search(r"\d", text) is not None and not ipaddress.IPv6Address(text).is_loopback
+    except ValueError:
+        return False
+
+
 def entities(text: str | None) -> Iterator[tuple[int, int, str]]:
     """``(start, end, kind)`` of all entities; a name's kind tells the gender of its title."""
     if not text or not _POSSIBLE.search(text):
@@ -62,13 +87,57 @@ def entities(text: str | None) -> Iterator[tuple[int, int, str]]:
             digits = re.sub(r"\D", "", m["card"])
             # Sixteen digits in a row are taken for a card in any case; other lengths need a valid check digit.
             if len(digits) != 16 and not _checked(digits):
-                continue
-        start, end = m.span(kind)
+                if not re.match(r"0\d+[ -]", m["card"]) or len(digits) > 15:
+                    continue
+                kind = "phone"
+        start, end = m.span("card" if m["card"] else kind)
+        if kind == "iban":
+            # Words in capitals may follow.
+            ends = (k for k in range(end, start + 14, -1) if not text[k - 1].isspace() and _iban_rest(text[start:k]) == 1)
+            end = next(ends, start)
+        if (
+            start == end
+            or kind == "ipv6" and not _is_address(m["ipv6"])
+            or kind == "national" and (_DATE.fullmatch(m["national"]) or not 8 <= len(re.sub(r"\D", "", m["national"])) <= 15)
+        ):
+            continue
+        kind = _SAME_KIND.get(kind, kind)
         if kind == "name":
             kind = "man" if m["title"] in MALE_TITLES else "woman"
         yield start, end, kind
 
 
+def name_parts(known: dict[tuple[str, str], str]) -> dict[str, str]:
+    """Surrogates of the single names within the names known in a text; those of full names come first."""
+    parts: dict[str, str] = {}
+    for (kind, value), new in sorted(known.items(), key=lambda x: (-x[0][1].count(" "), x)):
+        if kind in ("man", "woman"):
+            for part, new_part in zip(reversed(value.split(" ")), reversed(new.split(" ")), strict=True):
+                parts.setdefault(part, new_part)
+    return parts
+
+
+def replaced(text: str, known: dict[tuple[str, str], str]) -> tuple[str, int]:
+    """The text with the ``known`` surrogates of its entities ``(kind, value)``, and the number of places changed.
+
+    Names are also replaced where they stand without a title.
+    """
+    places = [(a, b, known[kind, text[a:b]]) for a, b, kind in entities(text) if kind not in ("man", "woman")]
+    if parts := name_parts(known):
+        names = re.compile(rf"(?<![^\W_])(?:{'|'.join(map(re.escape, sorted(parts, key=len, reverse=True)))})(?![^\W_])")
+        named = re.compile(rf"{names.pattern}(?: {names.pattern})?")
+        taken = [*places, (len(text), len(text), "")]
+        at = 0
+        for a, b, _ in taken:
+            places += [(m.start(), m.end(), names.sub(lambda n: parts[n[0]], m[0])) for m in named.finditer(text, at, a)]
+            at = b
+    new, at = [], 0
+    for a, b, value in sorted(places):
+        new += [text[at:a], value]
+        at = b
+    return "".join([*new, text[at:]]), len(places)
+
+
 class _Draw:
     """An endless keyed stream of choices."""
 
@@ -112,6 +181,11 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         user, _, domain = value.rpartition("@")
         host, dot, top = domain.rpartition(".")
         return f"{_same_shape(user, draw)}@{_same_shape(host, _Draw(key, 'domain', domain.lower()))}{dot}{top}"
+    if kind == "ipv6":
+        return _same_shape(value, draw, hexadecimal=True)
+    if kind == "iban":
+        drawn = value[:2] + "00" + _same_shape(value[4:], draw)
+        return f"{drawn[:2]}{98 - _iban_rest(drawn):02}{drawn[4:]}"
     if kind == "ip":
         return ".".join(str(1 + draw.below(254)) for _ in range(4))
     if kind == "card":
@@ -119,7 +193,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         right = _checked(re.sub(r"\D", "", value))
         return next(drawn + str(d) for d in range(10) if _checked(re.sub(r"\D", "", drawn) + str(d)) == right)
     if kind == "phone":
-        code = re.match(r"\+\d{1,3}(?=[ .(-])|", value)[0]
+        code = re.match(r"\+\d{1,3}(?=[ .(-])|0+|1(?=[ .-])|", value)[0]
         return code + _same_shape(value[len(code) :], draw)
     if kind in ("man", "woman"):
         script = "cyrillic" if re.search("[а-яА-Я]", value) else "latin"
@@ -173,12 +247,8 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
         for batch in batches:
             texts, counts = [], []
             for text, known in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                new, at, count = [], 0, 0
-                surrogates = {(x["kind"], x["value"]): x["surrogate"] for x in known or ()}
-                for a, b, kind in entities(text) if known else ():
-                    new += [text[at:a], surrogates[kind, text[a:b]]]
-                    at, count = b, count + 1
-                texts.append("".join([*new, text[at:]]) if count else text)
+                new, count = replaced(text, {(x["kind"], x["value"]): x["surrogate"] for x in known}) if known else (text, 0)
+                texts.append(new)
                 counts.append(count)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(counts, pa.int64())], ["doc", "text", "replaced"])
 
