@@ -43,8 +43,8 @@ MIN_DEPTH = 3
 SORT_DEPTH = 12
 #: Regions with more sets than this are cut at twice the depth, and again for every further factor.
 REGION_SETS = 100_000
-#: Signatures of true links agree on 75 of 100 values; 60 is over three standard deviations less.
-MIN_AGREEMENT = 0.6
+#: Signatures of true links agree on 75 of 100 values; fewer than 50 happens to less than one in a million.
+MIN_AGREEMENT = 0.5
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**62, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = np.random.default_rng(8).integers(1, 2**62, VALUES, dtype=np.uint64)
