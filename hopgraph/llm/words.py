@@ -17,22 +17,25 @@ _UPPER_TO_LOWER = 32
 
 
 class WordRule:
-    """Which bytes belong to words; A-Z count as a-z, all other bytes as they are.
+    """Which bytes belong to words; A-Z count as a-z unless ``exact``, all other bytes as they are.
 
     Bytes of non-ASCII characters are either all word bytes or all separators, so a rule on
     characters that treats every non-ASCII character alike can be stated on UTF-8 bytes.
     """
 
-    def __init__(self, word_bytes: bytes):
+    def __init__(self, word_bytes: bytes, exact: bool = False):
         self.inside = np.zeros(256, bool)
         self.inside[list(word_bytes)] = True
         values = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
+        if not exact:
+            values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
         self.values = np.where(self.inside, values, np.uint64(0))
 
 
 #: Runs of anything but space, tab, line feed, vertical tab, form feed and carriage return.
 SPACED_WORDS = WordRule(bytes(b for b in range(256) if b != 0x20 and not 0x09 <= b <= 0x0D))
+#: The same runs, with capital letters told apart from small ones.
+EXACT_WORDS = WordRule(bytes(b for b in range(256) if b != 0x20 and not 0x09 <= b <= 0x0D), exact=True)
 #: Runs of ASCII letters, digits and all non-ASCII characters.
 PLAIN_WORDS = WordRule(bytes(b for b in range(256) if b >= 0x80 or chr(b).isascii() and chr(b).isalnum()))
 
