@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopgraph.llm.tokens import default_tokenizer, encoder
+from hopgraph.llm.tokens import TextEncoder, default_tokenizer
 from hopgraph.session import read_table
 
 WINDOW_TOKENS = 2048
@@ -94,7 +94,7 @@ def pack_documents(
     id_field = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = SumOfSquaresPacker(window_tokens)
+        packer, encoder = SumOfSquaresPacker(window_tokens), TextEncoder(tokenizer_path)
         context = TaskContext.get()
         number = (context.partitionId() if context else 0) << 33
         rows: list[tuple] = []
@@ -118,7 +118,7 @@ def pack_documents(
 
         for texts in batches:
             id_type, doc_ids = texts.schema.field(0).type, texts.column(0).to_pylist()
-            for first, ids, offsets in encoder(tokenizer_path).encode(texts.column(1)):
+            for first, ids, offsets in encoder.encode(texts.column(1)):
                 for k in range(len(offsets) - 1):
                     place(packer.add(doc_ids[first + k], np.append(ids[offsets[k] : offsets[k + 1]], np.uint32(end_id))))
                     if len(rows) >= _PIECES_AT_ONCE:

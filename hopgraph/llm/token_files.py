@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopgraph.llm.storage import stored
-from hopgraph.llm.tokens import default_tokenizer, encoder
+from hopgraph.llm.tokens import TextEncoder, default_tokenizer
 from hopgraph.session import read_table, work_dir
 
 BLOCK_IDS = 1 << 16
@@ -147,8 +147,8 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, writer, id_type = TaskContext.get().partitionId(), None, None
         for batch in batches:
-            text_encoder = encoder(tokenizer_path)
             if writer is None:
+                text_encoder = TextEncoder(tokenizer_path)
                 path, id_type = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.ids", batch.schema.field(0).type
                 writer = TokenFileWriter(path, max(text_encoder.tokenizer.get_vocab_size(), end_id + 1))
             doc_ids = batch.column(0).to_pylist()

@@ -1,13 +1,13 @@
 """Token ids of whole texts from a byte-level BPE vocabulary file of the ``tokenizers`` library.
 
-Most words of a corpus repeat, so each task encodes every distinct word once and puts the texts
-together from those ids.  Byte-level BPE never merges across the start of a run of white space that
-follows a visible character; texts are cut only there, which leaves their ids unchanged.
+Most words of a corpus repeat, so a task encodes a word once, puts the texts together from such ids and
+keeps those of the words it meets most.  Byte-level BPE never merges across the start of a run of white
+space that follows a visible character, nor from a letter to a sign; texts are cut only there, which
+leaves their ids unchanged.
 """
 
 from __future__ import annotations
 
-import functools
 import os
 from itertools import chain
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from hopgraph.llm.words import text_slices
 
 SLICE_BYTES = 2 << 20
-#: Distinct words whose ids a task keeps before it starts anew.
+#: Distinct words whose ids a task may hold between slices; beyond that it keeps the half it has met most.
 KEPT_WORDS = 250_000
 _IN_A_ROW = 200
 _WHITE_CHARS = " \t\n\v\f\r"
@@ -27,6 +27,14 @@ _WHITE[[0x20, *range(0x09, 0x0E)]] = True
 # A character whose last two bytes are these may itself be white space (U+0085, U+00A0, U+1680, U+2000 to U+205F, U+3000).
 _MAYBE_WHITE = np.zeros(256, bool)
 _MAYBE_WHITE[[0xC2, 0x80, 0x81, 0x9A]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+# Second bytes of U+00C0 to U+00FF, which are letters but for the signs of multiplication and division.
+_LATIN = np.zeros(256, bool)
+_LATIN[[b for b in range(0x80, 0xC0) if b not in (0x97, 0xB7)]] = True
+# ASCII signs; an apostrophe may begin a contraction, which belongs to its word.
+_SIGN = np.zeros(256, bool)
+_SIGN[[b for b in range(0x21, 0x7F) if not chr(b).isalnum() and b != ord("'")]] = True
 
 
 def _pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -38,13 +46,24 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         wide = before >= 0x80
         wide[1:] &= ~_MAYBE_WHITE[data[:-2]]
         wide[0] = False
-        cuts[1:] = _WHITE[data[1:]] & (visible | wide)
+        letter = _LETTER[before]
+        letter[1:] |= _LATIN[data[1:-1]] & (data[:-2] == 0xC3)
+        cuts[1:] = _WHITE[data[1:]] & (visible | wide) | _SIGN[data[1:]] & letter
     cuts[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
     return np.flatnonzero(cuts)
 
 
+def _gathered(ids: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches of ``ids`` one after the other, and where each of them begins and the last ends."""
+    ends = np.append(0, np.cumsum(lengths))
+    return ids[np.arange(ends[-1]) + np.repeat(firsts - ends[:-1], lengths)], ends
+
+
 class TextEncoder:
-    """Encodes Arrow string columns; strings that name special tokens are ordinary text."""
+    """Encodes Arrow string columns; strings that name special tokens are ordinary text.
+
+    Make one per task, so that its words are freed when the task ends.
+    """
 
     def __init__(self, tokenizer_path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
@@ -56,12 +75,19 @@ class TextEncoder:
         self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         # Byte-level vocabularies write each byte of a token as one character.
         self.id_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._forget()
-
-    def _forget(self) -> None:
         self.places: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        """Keep the half of the words that were met most, and halve their counts."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: KEPT_WORDS // 2])
+        words = list(self.places)
+        self.places = {words[k]: place for place, k in enumerate(kept.tolist())}
+        firsts, lengths = self.ends[kept], self.ends[kept + 1] - self.ends[kept]
+        self.uses = self.uses[kept] // 2
+        self.ids, self.ends = _gathered(self.ids, firsts, lengths)
 
     def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words, one word after the other, and the number of ids of each."""
@@ -80,6 +106,7 @@ class TextEncoder:
         more, more_lengths = self._encoded(others)
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate([lengths, more_lengths]))])
         self.ids = np.concatenate([self.ids, ids, more])
+        self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
         self.places.update(zip(plain + others, range(len(self.places), len(self.places) + len(words)), strict=True))
 
     def encode(self, column: pa.Array):
@@ -95,18 +122,11 @@ class TextEncoder:
             self._learn([w for w in words if w not in self.places])
             place = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
             place = place[coded.indices.to_numpy()] if len(words) else place
-            firsts, lengths = self.ends[place], self.ends[place + 1] - self.ends[place]
-            ends = np.append(0, np.cumsum(lengths))
-            ids = self.ids[np.arange(ends[-1]) + np.repeat(firsts - ends[:-1], lengths)]
+            self.uses += np.bincount(place, minlength=len(self.uses))
+            ids, ends = _gathered(self.ids, self.ends[place], self.ends[place + 1] - self.ends[place])
             yield row, ids, ends[np.searchsorted(starts, offsets)]
 
 
-@functools.lru_cache(maxsize=1)
-def encoder(tokenizer_path: str) -> TextEncoder:
-    """One encoder per Python worker, shared by the tasks it runs."""
-    return TextEncoder(tokenizer_path)
-
-
 def default_tokenizer() -> str:
     """The byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
