@@ -9,19 +9,14 @@ Nothing here sends rows to the Spark driver.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Functions of this package are shipped to Python workers by value, so executors need no copy of it.
-cloudpickle.register_pickle_by_value(sys.modules["hopgraph"])
-
 # Python's "." also matches \r, U+0085, U+2028 and U+2029, so the link pattern spells out the
 # line terminators that end a link.
 PY_LINK_PATTERN = re.compile(r"(?<=\[\[)([^\n\r\u0085\u2028\u2029]*?)(?=\])")
