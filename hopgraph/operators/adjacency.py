@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from hopgraph.functions.arrays import concat_arrays, concat_distinct_arrays
 
 
+def handles(edges: DataFrame, src: str = "name", dst: str = "friend") -> DataFrame:
+    """``(name)``: every distinct non-null handle at either end of an edge row."""
+    ends = edges.select(F.explode(F.array(F.col(src), F.col(dst))).alias("name"))
+    return ends.where(F.col("name").isNotNull()).distinct()
+
+
 def adjacency_list(edges: DataFrame, src: str = "name", dst: str = "friend") -> DataFrame:
     """``(name, connections)``: every non-null out-neighbour, parallel edges kept, sorted."""
     return edges.groupBy(F.col(src).alias("name")).agg(

@@ -155,7 +155,7 @@ def multi_source_hop_distances(
     One search runs per distinct source, as deep as its deepest request, and each request keeps
     the rows within its own limit: distances from a source do not depend on the limit.
     """
-    per_source, wanted = _source_distances(edges, requests, key, source, limit, default_limit, broadcast_bytes)
+    per_source, wanted = source_distances(edges, requests, key, source, limit, default_limit, broadcast_bytes)
     return (
         per_source.join(wanted, "_source")
         .where(F.col("distance") <= F.col("_limit"))
@@ -178,7 +178,7 @@ def reach_summary(
     Vertices are counted per source and distance before the requests are joined, so no request is
     expanded into its vertices.  Requests that reach nothing are absent.
     """
-    per_source, wanted = _source_distances(edges, requests, key, source, limit, default_limit, broadcast_bytes)
+    per_source, wanted = source_distances(edges, requests, key, source, limit, default_limit, broadcast_bytes)
     counts = per_source.groupBy("_source", "distance").agg(F.count(F.lit(1)).alias("vertices"))
     return (
         wanted.join(counts, "_source")
@@ -188,10 +188,19 @@ def reach_summary(
     )
 
 
-def _source_distances(
-    edges: DataFrame, requests: DataFrame, key: str, source: str, limit: str, default_limit: int, broadcast_bytes: int
+def source_distances(
+    edges: DataFrame,
+    requests: DataFrame,
+    key: str = "request_id",
+    source: str = "source",
+    limit: str = "max_hops",
+    default_limit: int = 3,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> tuple[DataFrame, DataFrame]:
-    """Distances from every requested source, and the requests, marked for broadcast if small enough."""
+    """Distances from every requested source, and the requests, marked for broadcast if small enough.
+
+    The first has ``_source``, ``name`` and ``distance``, the second ``_key``, ``_source`` and ``_limit``.
+    """
     wanted = requests.where(F.col(source).isNotNull()).select(
         F.col(key).alias("_key"),
         F.col(source).alias("_source"),
