@@ -4,7 +4,8 @@ An upsert unions the stored table with a batch of dump rows and keeps, per page
 ``(revision timestamp, revision id, title, text)``.  That choice is a maximum, so the result does
 not depend on batch order or split, and applying a batch twice changes nothing.  The maximum is
 a grouped aggregate with a map-side partial step, so a page that appears many times sends one
-row per map task across the shuffle.
+row per map task across the shuffle.  The table is stored in buckets of page ids, and an upsert
+rewrites only the buckets of its pages.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.plans.versions import commit_version, latest_version, read_version
+from hopgraph.plans.buckets import last_merge, merge_buckets, read_buckets
 
-CURRENT_COLUMNS = ("id", "title", "revision_id", "revision_timestamp", "text")
+CURRENT_SCHEMA = "id BIGINT, title STRING, revision_id BIGINT, revision_timestamp TIMESTAMP, text STRING"
 
 
 def revisions(dump: DataFrame) -> DataFrame:
@@ -39,8 +40,6 @@ def latest_revisions(rows: DataFrame) -> DataFrame:
 def upsert_pages(store: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of dump rows into the current-pages table in ``store``; return the new table."""
     spark = batch.sparkSession
-    version = latest_version(spark, store)
-    incoming = revisions(batch)
-    if version is not None:
-        incoming = read_version(spark, store, version).select(*CURRENT_COLUMNS).unionByName(incoming)
-    return commit_version(store, (version or 0) + 1, latest_revisions(incoming), note="upsert")
+    number = (last_merge(spark, store) or 0) + 1
+    merge_buckets(store, number, latest_revisions(revisions(batch)), "id", latest_revisions, CURRENT_SCHEMA)
+    return read_buckets(spark, store, CURRENT_SCHEMA)

@@ -9,11 +9,11 @@ replays the plan of an earlier one.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators.traversal import STATE_COLUMNS, bfs_merge, bfs_round, label_round, next_round, with_connections
+from hopgraph.session import path_exists
 
 PROGRESS_SCHEMA = "round INT, first_round INT, last_round INT"
 
@@ -28,12 +28,11 @@ def _progress_path(store: str) -> str:
 
 def saved_progress(spark, store: str) -> tuple[int, int, int] | None:
     """``(last saved round, first round, last round)`` of the run in ``store``, or None if none."""
-    try:
-        log = spark.read.schema(PROGRESS_SCHEMA).parquet(_progress_path(store))
-        row = log.agg(F.max("round"), F.min("first_round"), F.max("last_round")).first()
-    except AnalysisException:
+    if not path_exists(spark, _progress_path(store)):
         return None
-    if row is None or row[0] is None:
+    log = spark.read.schema(PROGRESS_SCHEMA).parquet(_progress_path(store))
+    row = log.agg(F.max("round"), F.min("first_round"), F.max("last_round")).first()
+    if row[0] is None:
         return None
     return int(row[0]), int(row[1]), int(row[2])
 

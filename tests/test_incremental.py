@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from hopgraph.operators.adjacency import adjacency_set
 from hopgraph.operators.hops import hop_distances
 from hopgraph.operators.traversal import bfs_advance, next_round
-from hopgraph.plans.incremental import apply_edge_loads, apply_loads_to_distances
+from hopgraph.plans.buckets import last_merge, superseded_paths
+from hopgraph.plans.incremental import adjacency_from_store, apply_edge_loads, apply_loads_to_distances, merge_adjacency
 from hopgraph.plans.pages import latest_revisions, revisions, upsert_pages
 from hopgraph.plans.resume import resume_traversal
 
@@ -65,3 +66,24 @@ def test_upserts_ignore_order_split_and_repeats(spark, odd, scratch):
     split = upsert_pages(f"{scratch}/a", older)
     whole = latest_revisions(revisions(dump))
     assert _rows(split) == _rows(whole)
+
+
+def test_adjacency_table_can_be_read_between_loads(spark, scratch):
+    rows = [("a", "b", 1), ("a", None, 1), ("c", None, 1), (None, "x", 1), ("a", "d", 2), ("a", "b", 2), ("e", "a", 4)]
+    edges = spark.createDataFrame(rows, "name STRING, friend STRING, load_id INT")
+    for done, upto in enumerate([1, 2, 4], 1):
+        assert _rows(apply_edge_loads(edges, scratch, stop_after=1)) == _rows(adjacency_set(edges.where(F.col("load_id") <= upto)))
+        assert last_merge(spark, scratch) == upto, done
+    # Only the bucket of "a" was written twice.
+    assert len(superseded_paths(spark, scratch)) == 1
+
+
+def test_unfinished_and_repeated_merges_change_nothing(spark, scratch):
+    first = spark.createDataFrame([("a", "b")], "name STRING, friend STRING")
+    merge_adjacency(scratch, 0, first)
+    other = spark.createDataFrame([("a", "z")], "name STRING, friend STRING")
+    merge_adjacency(scratch, 0, other)  # a merge with this number has finished
+    adjacency_set(other).write.parquet(f"{scratch}/rows/version=1/bucket=0")  # a merge that stopped before its log row
+    assert _rows(adjacency_from_store(spark, scratch)) == _rows(adjacency_set(first))
+    merge_adjacency(scratch, 1, other)
+    assert _rows(adjacency_from_store(spark, scratch)) == _rows(adjacency_set(first.union(other)))
