@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopgraph.llm.tasks import freed
 from hopgraph.llm.words import PLAIN_WORDS, mixed, text_slices, word_hashes
 from hopgraph.session import read_table
 
@@ -219,7 +220,7 @@ def _with_windows(found: DataFrame, windows: TestWindows) -> DataFrame:
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(passages, batch.column(2).type), pa.array(items, batch.column(3).type)]
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
-    return found.mapInArrow(search, found.schema)
+    return found.mapInArrow(freed(search), found.schema)
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

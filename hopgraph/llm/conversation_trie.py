@@ -185,13 +185,12 @@ class RangeTrie:
 
 def _range_parts(paths: DataFrame, skeleton: Skeleton) -> DataFrame:
     """Finished nodes, partial sums of skeleton nodes and pieces of their conversation ids, from all ranges."""
-    sent = paths.sparkSession.sparkContext.broadcast(skeleton)
     schema = pa.schema([(n, pa.string() if n in ("ends_sha256", "ids") else pa.int64()) for n in _COLUMNS])
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(batch.column(1).to_pylist(), batch.column(0).to_pylist(), strict=True)
-            number = pa.array([sent.value.range_of(path, conv_id) for path, conv_id in rows], pa.int64())
+            number = pa.array([skeleton.range_of(path, conv_id) for path, conv_id in rows], pa.int64())
             yield pa.RecordBatch.from_arrays([number, *batch.columns], ["range", "conv_id", "path", "sizes"])
 
     def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +201,7 @@ def _range_parts(paths: DataFrame, skeleton: Skeleton) -> DataFrame:
                     if trie:
                         trie.finish()
                         yield pa.RecordBatch.from_pylist(trie.done, schema)
-                    trie = RangeTrie(sent.value, number)
+                    trie = RangeTrie(skeleton, number)
                 trie.add(path, conv_id, sizes)
                 if len(trie.done) >= _ROWS_AT_ONCE:
                     yield pa.RecordBatch.from_pylist(trie.done, schema)

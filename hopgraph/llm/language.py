@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopgraph.llm.tasks import freed
 from hopgraph.llm.words import text_slices
 from hopgraph.session import read_table
 
@@ -149,10 +150,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     phrases spell the text.  Null texts and texts without a letter are ``und`` with score 0, and so
     is every text if nothing was learned.  Of equally good languages the first by name wins.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
             best, scores = [], []
             for _, _, data, offsets in text_slices(batch.column(1)):
@@ -168,7 +167,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             )
 
     doc = docs.select(F.struct("*").alias("doc"))
-    found = doc.select("doc", "doc.text").mapInArrow(predict, f"doc {doc.schema['doc'].dataType.simpleString()}, lang_pred string, score double")
+    found = doc.select("doc", "doc.text").mapInArrow(freed(predict), f"doc {doc.schema['doc'].dataType.simpleString()}, lang_pred string, score double")
     known = has_letter(F.col("doc.text")) & (F.col("lang_pred") != UNDETERMINED)
     return found.select(
         "doc",

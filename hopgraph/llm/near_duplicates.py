@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopgraph.llm.storage import stored
+from hopgraph.llm.tasks import freed
 from hopgraph.llm.words import SPACED_WORDS, mixed, text_slices, word_hashes
 from hopgraph.operators.components import weak_components
 from hopgraph.session import read_table
@@ -154,7 +155,7 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
         .unionByName(to_next.select("set_id", "signature", "other"))
         .where("set_id != other.set_id")
         .selectExpr("set_id AS a", "other.set_id AS b", "signature AS signature_a", "other.signature AS signature_b")
-        .mapInArrow(_likely, "a binary, b binary")
+        .mapInArrow(freed(_likely), "a binary, b binary")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
@@ -171,7 +172,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     signed = stored(
-        texts.mapInArrow(_signed, f"doc_id {id_type}, n_shingles bigint, set_id binary, signature binary"), "signatures"
+        texts.mapInArrow(freed(_signed), f"doc_id {id_type}, n_shingles bigint, set_id binary, signature binary"), "signatures"
     )
     filled = signed.where("set_id IS NOT NULL")
     # Equal sets count once from here on; the group of a set is named by its smallest document.
@@ -181,14 +182,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     paired = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(firsts, "set_id")
     wanted = stored(paired.select(F.col("first_id").alias("doc_id")), "candidate-ids")
     sets = stored(
-        texts.join(wanted, "doc_id").select("text").mapInArrow(_sets, "set_id binary, shingles binary")
+        texts.join(wanted, "doc_id").select("text").mapInArrow(freed(_sets), "set_id binary, shingles binary")
         .dropDuplicates(["set_id"]),
         "candidate-sets",
     )
     links = stored(
         pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
         .select("a", "b", "shingles_a", "shingles_b")
-        .mapInArrow(_confirmed, "a binary, b binary"),
+        .mapInArrow(freed(_confirmed), "a binary, b binary"),
         "links",
     )
     linked = stored(weak_components(links, "a", "b").toDF("set_id", "component"), "linked-sets")

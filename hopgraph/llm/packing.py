@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopgraph.llm.tasks import freed
 from hopgraph.llm.tokens import TextEncoder, default_tokenizer
 from hopgraph.session import read_table
 
@@ -128,7 +129,7 @@ def pack_documents(
             yield batch()
 
     return docs.select("doc_id", "text").mapInArrow(
-        packed,
+        freed(packed),
         f"doc_id {id_field}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint",
     )
 

@@ -17,6 +17,7 @@ import hashlib
 import hmac
 import ipaddress
 import re
+import secrets
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,7 +38,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _NAME = r"[^\W\d_]*[^\W\d_a-zа-яß-ÿ][^\W\d_]+"
 _KEY_NAMES = r"(?i:token|secret|(?:api|access|secret|private|auth|client)[_ -]?key)"
 ENTITIES = re.compile(
-    r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
+    r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|-----BEGIN [A-Z ]*PRIVATE KEY-----(?P<block>(?:(?!-----)[\s\S])+(?=-----END)|(?:\s+[\w+/=]{20,})+)"
     r"|(?P<secret>\bAKIA[0-9A-Z]{16}\b|(?<=[Kk]ey=)[\w+/=-]{8,})"
     r"|(?i:password|passwd|passphrase|pwd)[\"']?[ \t]*[:=][ \t]*[\"']?(?P<password>(?<=\")[^\"\n]+|(?<=')[^'\n]+|[^\s\"']+)"
@@ -51,6 +52,8 @@ ENTITIES = re.compile(
     rf"|\b(?P<title>{'|'.join(MALE_TITLES + FEMALE_TITLES)})\b\.? (?P<name>{_NAME}(?: {_NAME})?)"
 )
 _DATE = re.compile(r"\d\d([ ./-])\d\d\1\d{2,4}")
+#: Attempts to draw a free surrogate before it grows by a letter.
+SAME_LENGTH_ATTEMPTS = 3
 #: Kinds of text that look different but are one kind of entity.
 _SAME_KIND = {"block": "secret", "password": "secret", "credential": "secret", "national": "phone"}
 #: Texts without any of these characters or words hold no entity.
@@ -97,6 +100,7 @@ def entities(text: str | None) -> Iterator[tuple[int, int, str]]:
             end = next(ends, start)
         if (
             start == end
+            or kind == "password" and not re.search(r"[^\W_]", m["password"])  # masked already
             or kind == "ipv6" and not _is_address(m["ipv6"])
             or kind == "national" and (_DATE.fullmatch(m["national"]) or not 8 <= len(re.sub(r"\D", "", m["national"])) <= 15)
         ):
@@ -175,12 +179,16 @@ def _surname(name: str, draw: _Draw, script: str) -> str:
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """The replacement that an entity draws at an attempt."""
+    """The replacement that an entity draws at an attempt.
+
+    After some attempts, secrets and users of e-mail addresses get longer ones, as few short ones exist.
+    """
     draw = _Draw(key, kind, value, attempt)
+    longer = "x" * (attempt // SAME_LENGTH_ATTEMPTS)
     if kind == "email":
         user, _, domain = value.rpartition("@")
         host, dot, top = domain.rpartition(".")
-        return f"{_same_shape(user, draw)}@{_same_shape(host, _Draw(key, 'domain', domain.lower()))}{dot}{top}"
+        return f"{_same_shape(user + longer, draw)}@{_same_shape(host, _Draw(key, 'domain', domain.lower()))}{dot}{top}"
     if kind == "ipv6":
         return _same_shape(value, draw, hexadecimal=True)
     if kind == "iban":
@@ -202,7 +210,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return " ".join([names[draw.below(len(names))] for _ in first] + [_surname(last, _Draw(key, "surname", last, attempt), script)])
     if value.startswith("AKIA"):
         return "AKIA" + _same_shape(value[4:], draw)
-    return _same_shape(value, draw, hexadecimal=re.fullmatch(r"[0-9a-fA-F]+", value) is not None)
+    return _same_shape(value + longer, draw, hexadecimal=re.fullmatch(r"[0-9a-fA-F]+", value) is not None)
 
 
 def distinct_surrogates(found: DataFrame, key: bytes) -> DataFrame:
@@ -265,7 +273,10 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     return rows.select("doc", "text", "known").mapInArrow(replace, f"doc {doc_type}, text string, replaced bigint")
 
 
-def documents_with_surrogates(spark: SparkSession, folder: str, key: str = "replace this key") -> DataFrame:
-    """The whole ``documents`` table with surrogates in place of personal data."""
+def documents_with_surrogates(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """The whole ``documents`` table with surrogates in place of personal data.
+
+    Give a secret ``key`` to get the same surrogates in several runs; without one, each run draws its own.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return replace_entities(docs, key.encode()).select("doc.doc_id", "text", "replaced")
+    return replace_entities(docs, key or secrets.token_bytes(32)).select("doc.doc_id", "text", "replaced")

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopgraph.llm.storage import stored
+from hopgraph.llm.tasks import freed
 from hopgraph.llm.tokens import TextEncoder, default_tokenizer
 from hopgraph.session import read_table, work_dir
 
@@ -161,7 +162,7 @@ def write_token_files(
 
     files = stored(
         docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-        .mapInArrow(write, "part bigint, path string, n_docs bigint, n_ids bigint"),
+        .mapInArrow(freed(write), "part bigint, path string, n_docs bigint, n_ids bigint"),
         "token-manifest",
     )
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -195,7 +196,7 @@ def read_token_files(manifest: DataFrame, id_type: str) -> DataFrame:
 
     # One file a task: the manifest is tiny, so Spark would otherwise read all files in one.
     spread = manifest.select("path", "first_id").repartition(max(1, manifest.count()))
-    return spread.mapInArrow(read, f"doc_id {id_type}, start bigint, n_tokens bigint, ids binary")
+    return spread.mapInArrow(freed(read), f"doc_id {id_type}, start bigint, n_tokens bigint, ids binary")
 
 
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
