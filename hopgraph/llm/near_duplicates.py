@@ -17,6 +17,12 @@ Both need one pair for each set and tree, however large the region.  Crowded reg
 greater depth before they are sorted, so no task has to hold a whole group of copies.  A candidate is
 dropped only when its signatures agree far less than the threshold asks; every other one is confirmed
 on the full sets.
+
+In a region of more than two sets, others may stand between two that are linked.  The links that are
+still missing there are found exactly, by the prefix rule of set joins: when every set is read from its
+rarest shingle on, two similar sets share one of their first few.  Only sets in different groups are
+paired, and a shingle pairs the few that are not in its largest group with the rest, so a large group of
+copies costs no more than its size.
 """
 
 from __future__ import annotations
@@ -50,6 +56,10 @@ MIN_AGREEMENT = 0.5
 _FACTORS = np.random.default_rng(7).integers(1, 2**62, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = np.random.default_rng(8).integers(1, 2**62, VALUES, dtype=np.uint64)
 _ROWS_AT_ONCE = 2048
+_SETS_AT_ONCE = 512
+#: Sets that are counted to tell frequent shingles from rare ones, and frequent shingles remembered.
+SAMPLE_SETS = 20_000
+FREQUENT_SHINGLES = 500_000
 
 
 def shingle_sets(column: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -130,8 +140,11 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of the distinct sets ``(set_id, signature)`` that the forest holds for likely links."""
+def candidate_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a < b`` of the distinct sets ``(set_id, signature)`` that the forest holds for likely links.
+
+    Also returns the ``set_id`` of all sets in regions of more than two, where a link can have been missed.
+    """
     leading = [F.substring(F.concat("signature", "signature"), 16 * t + 1, 4 * MIN_DEPTH) for t in range(TREES)]
     leaves = sets.select("set_id", F.posexplode(F.array(*leading)).alias("tree", "leading")).select(
         "set_id", "tree", F.xxhash64("tree", "leading").alias("region")
@@ -150,7 +163,7 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     to_centre = members.join(centres, "region")
     in_order = Window.partitionBy("region", "branch").orderBy("path", "set_id")
     to_next = members.withColumn("other", F.lead(F.struct("weight", "set_id", "signature")).over(in_order))
-    return (
+    pairs = (
         to_centre.select("set_id", "signature", "other")
         .unionByName(to_next.select("set_id", "signature", "other"))
         .where("set_id != other.set_id")
@@ -159,6 +172,89 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
+    return pairs, shared.where("sets > 2").select("set_id").distinct()
+
+
+def _frequent_shingles(sets: DataFrame) -> np.ndarray:
+    """Shingles that repeat in a bounded sample of sets, the most frequent last.
+
+    They only decide the order in which sets are read: a better one means fewer pairs to check.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(found, return_counts=True)], ["shingle", "n"])
+
+    share = min(1.0, SAMPLE_SETS / max(1, sets.count()))
+    chance = F.pmod(F.xxhash64("set_id"), F.lit(1 << 30)) / (1 << 30)
+    counts = sets.where(chance < share).select("shingles").mapInArrow(freed(counted), "shingle bigint, n bigint")
+    repeated = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
+    top = repeated.orderBy(F.col("n").desc(), "shingle").limit(FREQUENT_SHINGLES).toArrow()
+    return top.column("shingle").to_numpy().astype(np.int64).view(np.uint64)[::-1]
+
+
+def crowded_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of ``sets (set_id, shingles)`` in different ``groups (set_id, component)`` that may be similar enough.
+
+    No similar pair is left out.  Sets without a group are groups of their own.
+    """
+    frequent = _frequent_shingles(sets)
+    by_value = np.argsort(frequent)
+    ordered = frequent[by_value]
+
+    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rarest shingles of each set; ``few`` marks those that a set of at least its size must share one of."""
+        for batch in batches:
+            for k in range(0, len(batch), _SETS_AT_ONCE):
+                part = batch.slice(k, _SETS_AT_ONCE)
+                found, few, sizes, rows = [], [], [], []
+                for row, data in enumerate(part.column(2).to_pylist()):
+                    shingles = np.frombuffer(data, np.uint64)
+                    rank = np.zeros(len(shingles), np.int64)
+                    if len(ordered):
+                        place = np.minimum(np.searchsorted(ordered, shingles), len(ordered) - 1)
+                        rank = np.where(ordered[place] == shingles, by_value[place] + 1, 0)
+                    n = len(shingles)
+                    # Shared shingles are at least 3/4 of the larger set and 6/7 of the smaller one.
+                    first = shingles[np.lexsort((shingles, rank))[: n - (3 * n + 3) // 4 + 1]]
+                    found.append(first)
+                    few.append(np.arange(len(first)) < n - (6 * n + 6) // 7 + 1)
+                    sizes.append(np.full(len(first), n))
+                    rows.append(np.full(len(first), row))
+                rows = pa.array(np.concatenate(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(found).view(np.int64)), part.column(0).take(rows), part.column(1).take(rows),
+                     pa.array(np.concatenate(sizes)), pa.array(np.concatenate(few))],
+                    ["shingle", "set_id", "component", "size", "few"],
+                )
+
+    known = sets.join(groups, "set_id", "left").select("set_id", F.coalesce("component", "set_id").alias("component"), "shingles")
+    rows = stored(
+        known.mapInArrow(freed(leading), "shingle bigint, set_id binary, component binary, size bigint, few boolean"), "rare-shingles"
+    )
+    largest = F.max(F.struct("n", "component")).alias("top")
+    crossing = (
+        rows.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"), F.max("few").alias("few"))
+        .groupBy("shingle").agg(largest, F.count(F.lit(1)).alias("groups"), F.max("few").alias("few"))
+        .where("groups > 1 AND few").select("shingle", F.col("top.component").alias("largest"))
+    )
+    near = stored(rows.join(crossing, "shingle").withColumn("main", F.col("component") == F.col("largest")).drop("largest"), "shared-rare-shingles")
+    small = near.where("few").select("shingle", *(F.col(c).alias(f"small_{c}") for c in ("set_id", "component", "size", "main")))
+    fits = "component != small_component AND small_size <= size AND 4 * small_size >= 3 * size"
+    met = small.where("NOT small_main").join(near, "shingle").where(fits).unionByName(
+        small.where("small_main").join(near.where("NOT main"), "shingle").where(fits)
+    )
+    return met.select(F.least("set_id", "small_set_id").alias("a"), F.greatest("set_id", "small_set_id").alias("b")).distinct()
+
+
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
+    return (
+        pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
+        .select("a", "b", "shingles_a", "shingles_b")
+        .mapInArrow(freed(_confirmed), "a binary, b binary")
+    )
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -178,20 +274,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # Equal sets count once from here on; the group of a set is named by its smallest document.
     firsts = stored(filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "distinct-sets")
     signatures = filled.join(firsts.withColumnRenamed("first_id", "doc_id"), ["set_id", "doc_id"]).dropDuplicates(["set_id"])
-    pairs = stored(candidate_pairs(signatures.select("set_id", "signature")), "candidates")
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(firsts, "set_id")
+    pairs, crowded = candidate_pairs(signatures.select("set_id", "signature"))
+    pairs = stored(pairs, "candidates")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).unionByName(crowded).distinct().join(firsts, "set_id")
     wanted = stored(paired.select(F.col("first_id").alias("doc_id")), "candidate-ids")
     sets = stored(
         texts.join(wanted, "doc_id").select("text").mapInArrow(freed(_sets), "set_id binary, shingles binary")
         .dropDuplicates(["set_id"]),
         "candidate-sets",
     )
-    links = stored(
-        pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
-        .select("a", "b", "shingles_a", "shingles_b")
-        .mapInArrow(freed(_confirmed), "a binary, b binary"),
-        "links",
-    )
+    links = stored(_links(pairs, sets), "links")
+    groups = stored(weak_components(links, "a", "b").toDF("set_id", "component"), "forest-groups")
+    missing = stored(_links(crowded_pairs(sets.join(crowded, "set_id", "left_semi"), groups), sets), "links-in-crowded-regions")
+    links = links.unionByName(missing)
     linked = stored(weak_components(links, "a", "b").toDF("set_id", "component"), "linked-sets")
     names = linked.join(firsts, "set_id").groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = firsts.join(linked.join(names, "component").drop("component"), "set_id", "left").select(
