@@ -208,7 +208,7 @@ def crowded_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
         for batch in batches:
             for k in range(0, len(batch), _SETS_AT_ONCE):
                 part = batch.slice(k, _SETS_AT_ONCE)
-                found, few, sizes, rows = [], [], [], []
+                found, few, sizes, rows, places = [], [], [], [], []
                 for row, data in enumerate(part.column(2).to_pylist()):
                     shingles = np.frombuffer(data, np.uint64)
                     rank = np.zeros(len(shingles), np.int64)
@@ -222,16 +222,17 @@ def crowded_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
                     few.append(np.arange(len(first)) < n - (6 * n + 6) // 7 + 1)
                     sizes.append(np.full(len(first), n))
                     rows.append(np.full(len(first), row))
+                    places.append(np.arange(len(first)))
                 rows = pa.array(np.concatenate(rows))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(found).view(np.int64)), part.column(0).take(rows), part.column(1).take(rows),
-                     pa.array(np.concatenate(sizes)), pa.array(np.concatenate(few))],
-                    ["shingle", "set_id", "component", "size", "few"],
+                     pa.array(np.concatenate(sizes)), pa.array(np.concatenate(few)), pa.array(np.concatenate(places))],
+                    ["shingle", "set_id", "component", "size", "few", "place"],
                 )
 
     known = sets.join(groups, "set_id", "left").select("set_id", F.coalesce("component", "set_id").alias("component"), "shingles")
     rows = stored(
-        known.mapInArrow(freed(leading), "shingle bigint, set_id binary, component binary, size bigint, few boolean"), "rare-shingles"
+        known.mapInArrow(freed(leading), "shingle bigint, set_id binary, component binary, size bigint, few boolean, place bigint"), "rare-shingles"
     )
     largest = F.max(F.struct("n", "component")).alias("top")
     crossing = (
@@ -240,8 +241,10 @@ def crowded_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
         .where("groups > 1 AND few").select("shingle", F.col("top.component").alias("largest"))
     )
     near = stored(rows.join(crossing, "shingle").withColumn("main", F.col("component") == F.col("largest")).drop("largest"), "shared-rare-shingles")
-    small = near.where("few").select("shingle", *(F.col(c).alias(f"small_{c}") for c in ("set_id", "component", "size", "main")))
-    fits = "component != small_component AND small_size <= size AND 4 * small_size >= 3 * size"
+    small = near.where("few").select("shingle", *(F.col(c).alias(f"small_{c}") for c in ("set_id", "component", "size", "main", "place")))
+    # The first shingle that two sets share leaves enough of both for all that they must share.
+    enough = "7 * least(size - place, small_size - small_place) >= 3 * (size + small_size)"
+    fits = f"component != small_component AND small_size <= size AND 4 * small_size >= 3 * size AND {enough}"
     met = small.where("NOT small_main").join(near, "shingle").where(fits).unionByName(
         small.where("small_main").join(near.where("NOT main"), "shingle").where(fits)
     )
