@@ -11,13 +11,13 @@ These steps let callers inspect, save and resume a traversal.  The hop-distance
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.functions.arrays import empty_string_array
 from hopgraph.functions.choice import if_else, typed_null
 from hopgraph.operators.adjacency import adjacency_set
-from hopgraph.session import cut_lineage
+from hopgraph.session import SALT, cut_lineage, keyed_cache, over_salts
 
 PENDING, READY, DONE = 0, 1, 2
 STATE_COLUMNS = ("name", "connections", "distance", "status")
@@ -69,27 +69,41 @@ def bfs_advance(state: DataFrame, rounds: int = 3, first_round: int = 1) -> Data
     """Run ``rounds`` rounds numbered from ``first_round``; returns the state after the last one.
 
     The first round merges the neighbour lists of every name, which never change after it.  Later
-    rounds therefore carry only distance and status, and the lists are joined to the last one.  Each
-    round is checkpointed, so the next one reads a finished table.
+    rounds carry only distance and status and look neighbours up in arcs that stay where they are; the
+    lists are joined to the last round.  Each round is checkpointed, so the next one reads a finished table.
     """
     current = state.select(*STATE_COLUMNS)
     if rounds <= 0:
         return bfs_merge(current)
     merged = cut_lineage(bfs_round(current, first_round))
     labels = merged
-    for i in range(first_round + 1, first_round + rounds):
-        labels = cut_lineage(label_round(labels, merged, i))
+    if rounds > 1:
+        arcs = neighbour_arcs(merged)
+        for i in range(first_round + 1, first_round + rounds):
+            labels = cut_lineage(label_round(labels, arcs, i))
+        arcs.unpersist()
     return with_connections(labels, merged)
 
 
-def label_round(labels: DataFrame, merged: DataFrame, round_number: int) -> DataFrame:
-    """One round on ``(name, distance, status)``, the neighbour lists read from the ``merged`` state."""
-    ready = labels.where(F.col("status") == READY).select(F.col("name").alias("_ready"))
-    opened = merged.join(ready, F.col("name").eqNullSafe(F.col("_ready")), "left_semi")
-    reached = bfs_expand(opened.withColumn("status", F.lit(READY)), round_number)
+def _key(name: str) -> Column:
+    """``name`` as a key that is never null, so that rows without a name meet in a plain join."""
+    return F.coalesce(F.concat(F.lit("="), F.col(name)), F.lit(""))
+
+
+def neighbour_arcs(merged: DataFrame) -> DataFrame:
+    """Cached ``(key, friend)`` rows of the ``merged`` neighbour lists for :func:`label_round`."""
+    return keyed_cache(merged.select(_key("name").alias("key"), F.explode("connections").alias("friend")), "key", "friend")
+
+
+def label_round(labels: DataFrame, arcs: DataFrame, round_number: int) -> DataFrame:
+    """One round on ``(name, distance, status)``; only the ready names move to the ``arcs``."""
+    ready = labels.where(F.col("status") == READY).select(_key("name").alias("key"))
+    reached = arcs.join(over_salts(ready), ["key", SALT]).select(
+        F.col("friend").alias("name"), F.lit(round_number).cast("int").alias("distance"), F.lit(READY).alias("status")
+    )
     settled = labels.select("name", "distance", if_else("status", READY, DONE, F.col("status")).cast("int").alias("status"))
     return (
-        reached.select("name", "distance", "status").unionByName(settled)
+        reached.unionByName(settled)
         .groupBy("name").agg(F.min("distance").alias("distance"), F.max("status").alias("status"))
     )
 

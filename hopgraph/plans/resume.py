@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.operators.traversal import STATE_COLUMNS, bfs_merge, bfs_round, label_round, next_round, with_connections
+from hopgraph.operators.traversal import STATE_COLUMNS, bfs_merge, bfs_round, label_round, neighbour_arcs, next_round, with_connections
 from hopgraph.session import path_exists
 
 PROGRESS_SCHEMA = "round INT, first_round INT, last_round INT"
@@ -57,17 +57,21 @@ def resume_traversal(state: DataFrame, store: str, rounds: int = 3, stop_after:
         current = spark.read.parquet(_round_path(store, done))
     if last < first:
         return bfs_merge(state.select(*STATE_COLUMNS))
-    ran = 0
+    ran, arcs = 0, None
     for i in range(done + 1, last + 1):
         if stop_after is not None and ran >= stop_after:
             break
         # The first round holds the merged neighbour lists; later ones hold only distance and status.
-        step = bfs_round(current, i) if i == first else label_round(current, spark.read.parquet(_round_path(store, first)), i)
+        if i > first and arcs is None:
+            arcs = neighbour_arcs(spark.read.parquet(_round_path(store, first)))
+        step = bfs_round(current, i) if i == first else label_round(current, arcs, i)
         step.write.mode("overwrite").parquet(_round_path(store, i))
         spark.createDataFrame([(i, first, last)], PROGRESS_SCHEMA).write.mode("append").parquet(_progress_path(store))
         current = spark.read.parquet(_round_path(store, i))
         ran += 1
         done = i
+    if arcs is not None:
+        arcs.unpersist()
     if done < first:
         return current
     return with_connections(current, spark.read.parquet(_round_path(store, first)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hopgraph.functions.links import extract_all
 from hopgraph.operators.user_code import links_in_text, scalar_udf as as_column_function
 from hopgraph.plans import link_jobs, link_targets
+from hopgraph.plans.link_history import page_link_history as link_history
 from hopgraph.plans.pages import upsert_pages
 from hopgraph.session import read_table, work_dir
 
@@ -85,6 +86,23 @@ FROM ({PAGE_LINKS_SQL}) GROUP BY link
 """
 
 
+def page_link_history(spark: SparkSession, folder: str) -> DataFrame:
+    """From when until when each page linked to each target, over all its dumped revisions."""
+    return link_history(_dump(spark, folder))
+
+
+PAGE_LINK_HISTORY_SQL = r"""
+WITH r AS (SELECT id, revision.id AS rev, revision.timestamp AS ts, revision.text._VALUE AS text FROM wiki_dump WHERE revision.timestamp IS NOT NULL),
+     v AS (SELECT id, ts, MAX(rev) AS rev, LEAD(ts) OVER (PARTITION BY id ORDER BY ts) AS until, ROW_NUMBER() OVER (PARTITION BY id ORDER BY ts) AS n
+           FROM r GROUP BY id, ts),
+     m AS (SELECT v.*, unnest(regexp_extract_all(text, '\[\[([^\]\n\r\x{85}\x{2028}\x{2029}]*)\]', 1)) AS link
+           FROM r JOIN v ON r.id IS NOT DISTINCT FROM v.id AND r.ts = v.ts AND r.rev IS NOT DISTINCT FROM v.rev),
+     l AS (SELECT id, ts, until, n, link FROM m UNION SELECT id, ts, until, n, '' FROM m WHERE link <> '' AND ('[[' || link) LIKE '%[['),
+     g AS (SELECT *, n - ROW_NUMBER() OVER (PARTITION BY id, link ORDER BY n) AS run FROM l)
+SELECT id, link, MIN(ts) AS valid_from, CASE WHEN COUNT(until) = COUNT(*) THEN MAX(until) END AS valid_to FROM g GROUP BY id, link, run
+"""
+
+
 def top_linked_titles(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` link targets linked from the most titles."""
     return link_jobs.top_linked_titles(link_jobs.inbound_link_counts(page_links_table(spark, folder)), k)

@@ -109,7 +109,8 @@ def keyed_cache(df: DataFrame, key: str, spread_by: str) -> DataFrame:
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = cut_lineage(df).withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
-    return salted.repartition(partitions, key, SALT).persist(StorageLevel.MEMORY_AND_DISK)
+    # Joins can use the partitioning of a cache only once it is filled.
+    return persist_now(salted.repartition(partitions, key, SALT))[0]
 
 
 def over_salts(df: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from hopgraph.operators import traversal
 from hopgraph.queries import graph, tables, wiki
+from hopgraph.session import SALT, over_salts
 
 
 def _plan(df) -> str:
@@ -41,3 +43,18 @@ def test_link_extraction_and_parsing_stay_native(spark, sf001):
 def test_user_functions_run_on_arrow_batches(spark, sf001):
     assert "ArrowEvalPython" in _plan(wiki.scalar_udf(spark, sf001))
     assert "MapInPandas" in _plan(graph.map_rows(spark, sf001))
+
+
+def test_later_traversal_rounds_move_only_the_ready_names(spark):
+    merged = spark.createDataFrame([("a", ["b", None], 0, 1), (None, ["c"], None, 0)], "name string, connections array<string>, distance int, status int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        arcs = traversal.neighbour_arcs(merged)
+        joined = arcs.join(over_salts(merged.selectExpr("name AS key")), ["key", SALT])
+        shuffles = [line for line in _plan(joined).split("InMemoryRelation")[0].splitlines() if "Exchange" in line]
+        rows = traversal.label_round(merged, arcs, 1).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert not shuffles
+    assert {tuple(r) for r in rows} == {("a", 0, 2), ("b", 1, 1), (None, 1, 1)}

@@ -21,6 +21,7 @@ CASES = [
     (q.link_graph_hops, q.LINK_GRAPH_HOPS_SQL),
     (q.link_edges_csv, q.LINK_EDGES_CSV_SQL),
     (q.page_current_upsert, q.PAGE_CURRENT_UPSERT_SQL),
+    (q.page_link_history, q.PAGE_LINK_HISTORY_SQL),
 ]
 
 
