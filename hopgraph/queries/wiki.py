@@ -10,6 +10,7 @@ from hopgraph.operators.user_code import links_in_text, scalar_udf as as_column_
 from hopgraph.plans import link_jobs, link_targets
 from hopgraph.plans.link_history import page_link_history as link_history
 from hopgraph.plans.pages import upsert_pages
+from hopgraph.plans.search_index import write_search_index
 from hopgraph.session import read_table, work_dir
 
 # A title present at every scale of the data, linked from about a fifth of all pages.
@@ -156,6 +157,19 @@ FROM wiki_dump WHERE revision IS NOT NULL GROUP BY id
 """
 
 
+def page_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored index of the words of all current pages, weighted for ranking."""
+    return write_search_index(_dump(spark, folder), work_dir(spark, "page-search-index"))
+
+
+PAGE_SEARCH_INDEX_SQL = r"""
+WITH p AS (SELECT id, max((revision.timestamp, revision.id, revision.text._VALUE))[3] AS text FROM wiki_dump WHERE revision IS NOT NULL GROUP BY id),
+     w AS (SELECT id, unnest(regexp_extract_all(lower(nfc_normalize(text)), '[\p{L}\p{M}\p{N}]+')) AS word FROM p),
+     c AS (SELECT word, id, COUNT(*) AS occurrences FROM w GROUP BY word, id)
+SELECT word, id, occurrences, occurrences * ln((SELECT COUNT(DISTINCT id) FROM c) / COUNT(*) OVER (PARTITION BY word)) AS weight FROM c
+"""
+
+
 def link_target_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct link of every page with the existing title it leads to."""
     return link_targets.link_target_titles(page_links_table(spark, folder), _dump(spark, folder).select("title"))

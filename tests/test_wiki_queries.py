@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hopgraph.functions.links import wiki_links
 from hopgraph.operators.user_code import links_in_text
+from hopgraph.plans.search_index import pages_with_word, write_search_index
 from hopgraph.queries import wiki as q
 from tests.reference import assert_same_rows
 
@@ -22,6 +23,7 @@ CASES = [
     (q.link_edges_csv, q.LINK_EDGES_CSV_SQL),
     (q.page_current_upsert, q.PAGE_CURRENT_UPSERT_SQL),
     (q.page_link_history, q.PAGE_LINK_HISTORY_SQL),
+    (q.page_search_index, q.PAGE_SEARCH_INDEX_SQL),
 ]
 
 
@@ -91,3 +93,12 @@ def test_link_rank_matches_exact_solution(spark, sf001):
     for v in vertices:
         assert abs(ranked[v] - exact[index[v]]) <= 1e-4 * exact[index[v]], v
     assert abs(sum(ranked.values()) - 1.0) < 1e-6
+
+
+def test_pages_are_found_by_word_from_the_stored_index(spark, scratch):
+    revision = "struct<id: bigint, timestamp: timestamp, text: struct<_VALUE: string>>"
+    texts = {1: "Caf\u00e9 [[tea]] tea", 2: "cafe\u0301, CAF\u00c9!", 3: "tea", 4: None}
+    rows = [(i, "t", (1, None, (text,))) for i, text in texts.items()]
+    write_search_index(spark.createDataFrame(rows, f"id bigint, title string, revision {revision}"), scratch)
+    assert [(r.id, r.occurrences) for r in pages_with_word(spark, scratch, "CAFE\u0301").collect()] == [(2, 2), (1, 1)]
+    assert pages_with_word(spark, scratch, "coffee").isEmpty()
