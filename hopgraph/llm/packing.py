@@ -124,7 +124,10 @@ def pack_documents(
                     place(packer.add(doc_ids[first + k], np.append(ids[offsets[k] : offsets[k + 1]], np.uint32(end_id))))
                     if len(rows) >= _PIECES_AT_ONCE:
                         yield batch()
-        place(packer.finish())
+        for window in packer.finish():
+            place(iter([window]))
+            if len(rows) >= _PIECES_AT_ONCE:
+                yield batch()
         if rows:
             yield batch()
 

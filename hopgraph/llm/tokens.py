@@ -16,10 +16,11 @@ import pyarrow as pa
 
 from hopgraph.llm.words import text_slices
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 #: Distinct words whose ids a task may hold between slices; beyond that it keeps the half it has met most.
 KEPT_WORDS = 250_000
 _IN_A_ROW = 200
+_ROWS_AT_ONCE = 32
 _WHITE_CHARS = " \t\n\v\f\r"
 
 _WHITE = np.zeros(256, bool)
@@ -91,9 +92,13 @@ class TextEncoder:
 
     def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words, one word after the other, and the number of ids of each."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
+        ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for k in range(0, len(words), _ROWS_AT_ONCE):
+            # An encoding takes many times the memory of its ids, so few are held at once.
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words[k : k + _ROWS_AT_ONCE], add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths[-1].sum())))
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def _learn(self, words: list[str]) -> None:
         # Words that begin with white space and end visibly can be encoded in a row and told apart by length.
