@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hopgraph.operators import adjacency, components, hops, user_code
 from hopgraph.plans.link_jobs import inbound_link_counts, page_links
+from hopgraph.session import SALT, SALTS, keyed_cache, over_salts
 
 
 def _rows(df):
@@ -56,3 +57,16 @@ def test_link_jobs_ignore_partitioning(spark, odd):
     one = inbound_link_counts(page_links(dump.repartition(1)))
     many = inbound_link_counts(page_links(dump.repartition(11)))
     assert _rows(one) == _rows(many)
+
+
+def test_only_frequent_keys_of_a_cache_are_spread(spark):
+    hub = spark.range(20_000).selectExpr("'hub' AS name", "CAST(id AS string) AS friend")
+    others = spark.range(40_000).selectExpr("CONCAT('v', id % 20000) AS name", "CAST(id AS string) AS friend")
+    arcs = keyed_cache(hub.union(others), "name", "friend")
+    assert arcs.where("name = 'hub'").select(SALT).distinct().count() == SALTS
+    vertices = arcs.select("name").distinct()
+    moved = over_salts(vertices, arcs)
+    # At most 500 other keys can be taken for frequent ones; all 20,001 would be 320,016 rows.
+    assert moved.count() <= 20_001 + 501 * (SALTS - 1)
+    assert arcs.join(moved, ["name", SALT]).count() == 60_000
+    arcs.unpersist()
