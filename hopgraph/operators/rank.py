@@ -47,7 +47,7 @@ def page_rank(
     for _ in range(max_iterations):
         spread = (1.0 - damping) / n + damping * dangling / n
         contrib = (
-            links.join(over_salts(ranks.where(F.col("out") > 0).withColumnRenamed("vertex", "src")), ["src", SALT])
+            links.join(over_salts(ranks.where(F.col("out") > 0).withColumnRenamed("vertex", "src"), links), ["src", SALT])
             .groupBy("dst")
             .agg(F.sum(F.col("rank") / F.col("out")).alias("incoming"))
         )
