@@ -25,7 +25,7 @@ def reachable_since(edges: DataFrame, source: str, broadcast_bytes: int = BROADC
     found, size, nbytes = checkpoint_sized(start)
     rounds = [found.limit(0)]
     while size > 0:
-        out = arcs.join(F.broadcast(found), "name") if nbytes <= broadcast_bytes else arcs.join(over_salts(found), ["name", SALT])
+        out = arcs.join(F.broadcast(found), "name") if nbytes <= broadcast_bytes else arcs.join(over_salts(found, arcs), ["name", SALT])
         # The source has no time, which greatest() leaves out.
         reached = (
             out.where(F.col("friend") != source)

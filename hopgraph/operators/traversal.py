@@ -98,7 +98,7 @@ def neighbour_arcs(merged: DataFrame) -> DataFrame:
 def label_round(labels: DataFrame, arcs: DataFrame, round_number: int) -> DataFrame:
     """One round on ``(name, distance, status)``; only the ready names move to the ``arcs``."""
     ready = labels.where(F.col("status") == READY).select(_key("name").alias("key"))
-    reached = arcs.join(over_salts(ready), ["key", SALT]).select(
+    reached = arcs.join(over_salts(ready, arcs), ["key", SALT]).select(
         F.col("friend").alias("name"), F.lit(round_number).cast("int").alias("distance"), F.lit(READY).alias("status")
     )
     settled = labels.select("name", "distance", if_else("status", READY, DONE, F.col("status")).cast("int").alias("status"))
