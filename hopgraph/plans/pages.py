@@ -5,7 +5,7 @@ An upsert unions the stored table with a batch of dump rows and keeps, per page
 not depend on batch order or split, and applying a batch twice changes nothing.  The maximum is
 a grouped aggregate with a map-side partial step, so a page that appears many times sends one
 row per map task across the shuffle.  The table is stored in buckets of page ids, and an upsert
-rewrites only the buckets of its pages.
+writes only to the buckets of its pages.
 """
 
 from __future__ import annotations
@@ -42,4 +42,4 @@ def upsert_pages(store: str, batch: DataFrame) -> DataFrame:
     spark = batch.sparkSession
     number = (last_merge(spark, store) or 0) + 1
     merge_buckets(store, number, latest_revisions(revisions(batch)), "id", latest_revisions, CURRENT_SCHEMA)
-    return read_buckets(spark, store, CURRENT_SCHEMA)
+    return read_buckets(spark, store, latest_revisions, CURRENT_SCHEMA)

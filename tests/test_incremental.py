@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hopgraph.operators.adjacency import adjacency_set
 from hopgraph.operators.hops import hop_distances
 from hopgraph.operators.traversal import bfs_advance, next_round
-from hopgraph.plans.buckets import last_merge, superseded_paths
+from hopgraph.plans.buckets import last_merge, merge_buckets, read_buckets, superseded_paths
 from hopgraph.plans.incremental import adjacency_from_store, apply_edge_loads, apply_loads_to_distances, merge_adjacency
 from hopgraph.plans.pages import latest_revisions, revisions, upsert_pages
 from hopgraph.plans.resume import resume_traversal
@@ -87,3 +87,12 @@ def test_unfinished_and_repeated_merges_change_nothing(spark, scratch):
     assert _rows(adjacency_from_store(spark, scratch)) == _rows(adjacency_set(first))
     merge_adjacency(scratch, 1, other)
     assert _rows(adjacency_from_store(spark, scratch)) == _rows(adjacency_set(first.union(other)))
+
+
+def test_merges_rewrite_rows_only_a_few_times(spark, scratch):
+    schema = "k BIGINT"
+    for number in range(4):
+        merge_buckets(scratch, number, spark.range(number * 10, number * 10 + 10).toDF("k"), "k", lambda df: df.distinct(), schema, buckets=1)
+    assert read_buckets(spark, scratch, lambda df: df.distinct(), schema).count() == 40
+    # 10, 20, 10 and 40 rows; whole rewrites would be 100.
+    assert spark.read.parquet(f"{scratch}/rows").count() == 80
