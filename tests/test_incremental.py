@@ -10,7 +10,7 @@ from hopgraph.operators.adjacency import adjacency_set
 from hopgraph.operators.hops import hop_distances
 from hopgraph.operators.traversal import bfs_advance, next_round
 from hopgraph.plans.buckets import last_merge, merge_buckets, read_buckets, superseded_paths
-from hopgraph.plans.incremental import adjacency_from_store, apply_edge_loads, apply_loads_to_distances, merge_adjacency
+from hopgraph.plans.incremental import _improvements, adjacency_from_store, apply_edge_loads, apply_loads_to_distances, merge_adjacency
 from hopgraph.plans.pages import latest_revisions, revisions, upsert_pages
 from hopgraph.plans.resume import resume_traversal
 
@@ -96,3 +96,12 @@ def test_merges_rewrite_rows_only_a_few_times(spark, scratch):
     assert read_buckets(spark, scratch, lambda df: df.distinct(), schema).count() == 40
     # 10, 20, 10 and 40 rows; whole rewrites would be 100.
     assert spark.read.parquet(f"{scratch}/rows").count() == 80
+
+
+def test_new_distances_do_not_move_the_known_ones(spark):
+    known = spark.range(1000).selectExpr("CAST(id AS string) AS name", "2 AS distance")
+    candidates = spark.createDataFrame([("7", 1), ("7", 3), ("8", 2), ("x", 3)], "name string, distance int")
+    better = _improvements(candidates, [known])
+    assert _rows(better) == Counter([("7", 1), ("x", 3)])
+    plan = better._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and "strategy=broadcast" in plan
