@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hopgraph.operators import traversal
+from hopgraph.operators import components, traversal
 from hopgraph.queries import graph, tables, wiki
 from hopgraph.session import SALT, over_salts
 
@@ -58,3 +58,22 @@ def test_later_traversal_rounds_move_only_the_ready_names(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert not shuffles
     assert {tuple(r) for r in rows} == {("a", 0, 2), ("b", 1, 1), (None, 1, 1)}
+
+
+def test_the_centre_of_a_large_star_is_split_over_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    pairs = spark.range(1, 100_000, numPartitions=8).selectExpr("CONCAT('v', id) AS hi", "'a' AS lo")
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        linked = components._large_star(pairs)
+        assert len(linked.collect()) == 99_999
+        assert "skew=true" in _plan(linked)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
