@@ -97,14 +97,14 @@ def component_sizes(edges: DataFrame, src: str = "name", dst: str = "friend") ->
     Edges are counted once per unordered pair of distinct endpoints (self-loops and repeats fold
     away) and assigned to the component of their lesser endpoint by a join on one row per vertex.
     """
-    labels = weak_components(edges, src, dst)
+    labels = cut_lineage(weak_components(edges, src, dst))
     vertices = labels.groupBy("component").agg(F.count(F.lit(1)).alias("vertices"))
     pairs = (
         edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst)))
         .select(F.least(F.col(src), F.col(dst)).alias("name"), F.greatest(F.col(src), F.col(dst)).alias("other"))
         .distinct()
     )
-    edge_counts = pairs.join(labels, "name").groupBy("component").agg(F.count(F.lit(1)).alias("edges"))
+    edge_counts = cut_lineage(pairs).join(labels, "name").groupBy("component").agg(F.count(F.lit(1)).alias("edges"))
     return (
         vertices.join(edge_counts, "component", "left")
         .select(
