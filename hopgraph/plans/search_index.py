@@ -41,7 +41,8 @@ def write_search_index(dump: DataFrame, path: str) -> DataFrame:
     words = cut_lineage(page_words(dump))
     pages = words.select("id").distinct().agg(F.count(F.lit(1)).alias("pages"))
     rarity = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(pages)).select("word", F.log(F.col("pages") / F.col("n")).alias("rarity"))
-    index = words.join(rarity, "word").select("word", "id", "occurrences", (F.col("occurrences") * F.col("rarity")).alias("weight"))
+    # Read from a finished table, so that adaptive execution can split the rows of a frequent word.
+    index = words.join(cut_lineage(rarity), "word").select("word", "id", "occurrences", (F.col("occurrences") * F.col("rarity")).alias("weight"))
     index.repartitionByRange("word", "id").sortWithinPartitions("word", "id").write.parquet(path)
     return dump.sparkSession.read.schema(index.schema).parquet(path)
 
