@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from hopgraph.operators import hops
+from hopgraph.operators import connections, hops
 
 EDGES = "name string, friend string"
 STATE = "name string, connections array<string>, distance int, status int"
@@ -46,3 +46,10 @@ def test_reach_beyond_a_hub_is_not_listed_for_every_source(spark, monkeypatch, h
     names = {a for a, _ in rows}
     assert {tuple(x) for x in found.collect()} == {(i, *_reached(rows, s, n)) for i, s, n in requests if s in names}
     assert sum(listed) < 10_000
+
+
+def test_a_path_is_found_without_shuffling_all_edges(spark, monkeypatch):
+    monkeypatch.setattr(connections, "keyed_cache", lambda *_: pytest.fail("all edges were shuffled"))
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("b", "c"), ("a", "d"), ("d", "c"), ("c", "e")], EDGES)
+    found = sorted(map(tuple, connections.path_between(edges, "a", "e").collect()))
+    assert found == [(1, "a", "b"), (1, "a", "d"), (2, "b", "c"), (2, "d", "c"), (3, "c", "e")]
