@@ -48,6 +48,22 @@ def test_reach_beyond_a_hub_is_not_listed_for_every_source(spark, monkeypatch, h
     assert sum(listed) < 10_000
 
 
+def test_landmarks_that_reach_a_handle_together_share_a_row(spark, monkeypatch):
+    sizes = []
+
+    def counted(df, *extra, keep=hops.checkpoint_sized):
+        kept = keep(df, *extra)
+        sizes.append(kept[1])
+        return kept
+
+    monkeypatch.setattr(hops, "checkpoint_sized", counted)
+    monkeypatch.setattr(connections, "checkpoint_sized", counted)
+    rows = [(f"mark{m}", f"v{i}") for m in range(5) for i in range(100)]
+    found = connections.distance_index(spark.createDataFrame(rows, EDGES), 5)
+    assert found.where("hops_from = 1 AND hops_to IS NULL").count() == 500 and found.count() == 505
+    assert sum(sizes) <= 110
+
+
 def test_a_path_is_found_without_shuffling_all_edges(spark, monkeypatch):
     monkeypatch.setattr(connections, "keyed_cache", lambda *_: pytest.fail("all edges were shuffled"))
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("b", "c"), ("a", "d"), ("d", "c"), ("c", "e")], EDGES)
