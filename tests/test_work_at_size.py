@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from hopgraph.operators import connections, hops
+from hopgraph.operators import connections, density, hops
 
 EDGES = "name string, friend string"
 STATE = "name string, connections array<string>, distance int, status int"
@@ -48,6 +48,15 @@ def test_reach_beyond_a_hub_is_not_listed_for_every_source(spark, monkeypatch, h
     assert sum(listed) < 10_000
 
 
+def test_triangles_are_found_among_numbers_not_handles(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(density, "cut_lineage", lambda df, keep=density.cut_lineage: written.append(df) or keep(df))
+    rows = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "d"), ("a", None)]
+    found = {x["name"]: x["triangles"] for x in density.triangle_counts(spark.createDataFrame(rows, EDGES)).collect()}
+    assert found == {"a": 1, "b": 1, "c": 1, "d": 0}
+    assert "string" not in written[-1].schema.simpleString()
+
+
 def test_landmarks_that_reach_a_handle_together_share_a_row(spark, monkeypatch):
     sizes = []
 
