@@ -11,8 +11,10 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -88,44 +90,50 @@ def grouped_fold(
 
     ``fold`` receives an Arrow table of the output schema, possibly holding several keys, and
     returns one row per key; it must also accept its own output rows.  It is applied first
-    within each batch (a map-side combine, no shuffle) and then once per key over those partial
-    rows, so a hot key reaches its final group as one partial row per batch instead of all its
-    input rows.
+    within each batch (a map-side combine, no shuffle) and then over those partial rows, sorted by
+    key, so a hot key reaches its final fold as one partial row per batch instead of all its
+    input rows, and rare keys are folded many at a time.
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from fold(pa.Table.from_batches([batch])).to_batches()
 
-    partials = df.mapInArrow(partial, schema)
-    return partials.groupBy(key).applyInArrow(fold, schema)
+    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_key = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch])
+            if open_key is not None:
+                rows = pa.concat_tables([open_key, rows])
+            # The last key may go on in the next batch, so its rows wait.
+            codes = rows.column(key).combine_chunks().dictionary_encode("encode").indices
+            begin = pc.index(codes, codes[-1]).as_py()
+            if begin:
+                yield from fold(rows.slice(0, begin)).to_batches()
+            open_key = rows.slice(begin)
+        if open_key is not None:
+            yield from fold(open_key).to_batches()
+
+    return df.mapInArrow(partial, schema).repartition(key).sortWithinPartitions(key).mapInArrow(final, schema)
 
 
 def fold_state_rows(rows: pa.Table) -> pa.Table:
     """Traversal-state fold: lists concatenated, least distance, greatest status, per name."""
-    folded: dict = {}
-    for name, lst, dist, status in zip(
-        rows.column("name").to_pylist(),
-        rows.column("connections").to_pylist(),
-        rows.column("distance").to_pylist(),
-        rows.column("status").to_pylist(),
-    ):
-        acc = folded.get(name)
-        if acc is None:
-            acc = folded[name] = [[], None, None]
-        if lst is not None:
-            acc[0].extend(lst)
-        if dist is not None and (acc[1] is None or dist < acc[1]):
-            acc[1] = dist
-        if status is not None and (acc[2] is None or status > acc[2]):
-            acc[2] = status
-    names = list(folded)
+    names = rows.column("name").combine_chunks().dictionary_encode("encode")
+    codes = names.indices
+    lists = rows.column("connections").combine_chunks().take(pc.array_sort_indices(codes))
+    lengths = np.bincount(codes, pc.fill_null(pc.list_value_length(rows.column("connections")), 0), len(names.dictionary))
+    ends = np.concatenate([[0], np.cumsum(lengths)]).astype("int32")
+    least = pa.table({"code": codes, "distance": rows.column("distance"), "status": rows.column("status")})
+    least = least.group_by("code").aggregate([("distance", "min"), ("status", "max")]).sort_by("code")
     return pa.table(
         {
-            "name": pa.array(names, pa.string()),
-            "connections": pa.array([folded[n][0] for n in names], pa.list_(pa.string())),
-            "distance": pa.array([folded[n][1] for n in names], pa.int32()),
-            "status": pa.array([folded[n][2] for n in names], pa.int32()),
+            "name": names.dictionary,
+            "connections": pa.ListArray.from_arrays(pa.array(ends), lists.flatten()),
+            "distance": least.column("distance_min"),
+            "status": least.column("status_max"),
         }
     )
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from hopgraph.operators import connections, density, hops
+from hopgraph.operators import connections, density, hops, user_code
 
 EDGES = "name string, friend string"
 STATE = "name string, connections array<string>, distance int, status int"
@@ -57,6 +59,42 @@ def test_triangles_are_found_among_numbers_not_handles(spark, monkeypatch):
     assert "string" not in written[-1].schema.simpleString()
 
 
+def _fold_and_count_keys(rows: pa.Table) -> pa.Table:
+    folded = user_code.fold_state_rows(rows)
+    return folded.set_column(3, "status", pa.array([folded.num_rows] * folded.num_rows, pa.int32()))
+
+
+def test_rare_keys_are_folded_many_at_a_time(spark):
+    rows = spark.range(3000).select(
+        F.concat(F.lit("v"), F.col("id") % 1000).alias("name"), F.array(F.col("id").cast("string")).alias("connections"),
+        F.lit(None).cast("int").alias("distance"), F.lit(0).alias("status"),
+    )
+    folded = user_code.grouped_fold(rows, "name", _fold_and_count_keys, STATE).collect()
+    assert len(folded) == 1000 and all(len(x["connections"]) == 3 for x in folded)
+    assert sum(x["status"] == 1 for x in folded) < 100
+
+
+def test_a_key_may_go_on_over_many_batches(spark):
+    r = random.Random(2)
+    rows = [(r.choice(["hub", "hub", None, "a", "b", "é"]), r.choice([["x"], ["y", None], [], None]), r.choice([None, 1, 2]), r.choice([0, 1])) for _ in range(400)]
+    expected = defaultdict(lambda: [Counter(), set(), set()])
+    for name, friends, distance, status in rows:
+        expected[name][0].update(friends or [])
+        expected[name][1].add(distance)
+        expected[name][2].add(status)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "3")
+    try:
+        found = user_code.grouped_fold(spark.createDataFrame(rows, STATE), "name", user_code.fold_state_rows, STATE).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert len(found) == len(expected)
+    for x in found:
+        friends, distances, statuses = expected[x["name"]]
+        assert (Counter(x["connections"]), x["distance"], x["status"]) == (friends, min(distances - {None}), max(statuses))
+
+
 def test_landmarks_that_reach_a_handle_together_share_a_row(spark, monkeypatch):
     sizes = []
 
