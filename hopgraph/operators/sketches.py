@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators.adjacency import out_degrees
-from hopgraph.session import cut_lineage, reliable_cache
+from hopgraph.operators.hops import distinct_arcs
+from hopgraph.session import SALT, cut_lineage, keyed_cache, over_salts
 
 # log2 of HyperLogLog buckets per reach sketch: 10 gives about 3.3% relative standard error, so a
 # 15% error is more than four standard errors away, while every vertex's sketch stays at most a
@@ -50,32 +51,22 @@ def reach_size_estimate(
 ) -> DataFrame:
     """``(name, reach)`` for every non-null name: estimated vertices within ``max_hops``, itself included.
 
-    Round k holds, per vertex, a sketch of everything within k hops: its own sketch merged with the
-    round k-1 sketches of its out-neighbours.  Estimates are clamped to [1, number of handles].
+    Round k holds, per name, a sketch of everything within k hops: its own sketch of round k-1
+    merged with those of its friends.  The first round sketches the friends themselves, so friends
+    without edges of their own need no sketch.  The edges are shuffled once for all rounds.  Estimates
+    are clamped to [1, number of handles].
     """
-    arcs = (
-        edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
-        .select(F.col(src).alias("v"), F.col(dst).alias("u"))
-        .distinct()
-    )
-    arcs, _ = reliable_cache(arcs)
-    own = handles(edges, src, dst).groupBy(F.col("vertex").alias("v")).agg(
-        F.hll_sketch_agg("vertex", lg_k).alias("sketch")
-    )
-    own, n_handles = reliable_cache(own)
-    current = own
-    held = []
-    for hop in range(1, max_hops + 1):
-        incoming = arcs.join(current.withColumnRenamed("v", "u"), "u").select("v", "sketch")
-        step = incoming.unionByName(own).groupBy("v").agg(F.hll_union_agg("sketch", True).alias("sketch"))
-        step = cut_lineage(step)
-        for df in held:
-            df.unpersist()
-        held = [step]
-        current = step
-    names = edges.where(F.col(src).isNotNull()).select(F.col(src).alias("v")).distinct()
+    names = edges.where(F.col(src).isNotNull()).select(F.col(src).alias("name")).distinct()
+    near = names.select("name", F.col("name").alias("friend"))
+    arcs = keyed_cache(distinct_arcs(edges, src, dst), "friend", "name")
+    if max_hops > 0:
+        near = near.unionByName(arcs.select("name", "friend"))
+    current = cut_lineage(near.groupBy("name").agg(F.hll_sketch_agg("friend", lg_k).alias("sketch")))
+    for _ in range(1, max_hops):
+        of_friends = over_salts(current.withColumnRenamed("name", "friend"), arcs)
+        incoming = arcs.join(of_friends, ["friend", SALT]).select("name", "sketch")
+        current = cut_lineage(incoming.unionByName(current).groupBy("name").agg(F.hll_union_agg("sketch", True).alias("sketch")))
+    arcs.unpersist()
+    n_handles = handles(edges, src, dst).distinct().count()
     estimate = F.hll_sketch_estimate("sketch")
-    return names.join(current, "v").select(
-        F.col("v").alias("name"),
-        F.least(F.greatest(estimate, F.lit(1)), F.lit(n_handles)).cast("bigint").alias("reach"),
-    )
+    return current.select("name", F.least(F.greatest(estimate, F.lit(1)), F.lit(n_handles)).cast("bigint").alias("reach"))

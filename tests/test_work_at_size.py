@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hopgraph.operators import connections, density, hops, user_code
+from hopgraph.operators import connections, density, hops, sketches, user_code
 
 EDGES = "name string, friend string"
 STATE = "name string, connections array<string>, distance int, status int"
@@ -116,3 +116,12 @@ def test_a_path_is_found_without_shuffling_all_edges(spark, monkeypatch):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("b", "c"), ("a", "d"), ("d", "c"), ("c", "e")], EDGES)
     found = sorted(map(tuple, connections.path_between(edges, "a", "e").collect()))
     assert found == [(1, "a", "b"), (1, "a", "d"), (2, "b", "c"), (2, "d", "c"), (3, "c", "e")]
+
+
+def test_friends_without_edges_get_no_sketch(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(sketches, "cut_lineage", lambda df, keep=sketches.cut_lineage: written.append(keep(df)) or written[-1])
+    edges = spark.createDataFrame([("a", f"v{i}") for i in range(50)] + [("b", "a")], EDGES)
+    found = {x["name"]: x["reach"] for x in sketches.reach_size_estimate(edges, 3).collect()}
+    assert abs(found["a"] - 51) <= 5 and abs(found["b"] - 52) <= 5
+    assert max(df.count() for df in written) == 2
