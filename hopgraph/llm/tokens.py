@@ -9,7 +9,7 @@ leaves their ids unchanged.
 from __future__ import annotations
 
 import os
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -121,11 +121,15 @@ class TextEncoder:
             bounds = np.append(starts, len(data)).astype(np.int64)
             pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data)))
             coded = pieces.dictionary_encode()
-            words = coded.dictionary.to_pylist()
+            # Much faster than to_pylist(), which makes an Arrow scalar of every word first.
+            words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
             if len(self.places) > KEPT_WORDS:
                 self._forget()
-            self._learn([w for w in words if w not in self.places])
-            place = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+            place = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+            unknown = np.flatnonzero(place < 0)
+            new = [words[k] for k in unknown.tolist()]
+            self._learn(new)
+            place[unknown] = np.fromiter(map(self.places.__getitem__, new), np.int64, len(new))
             place = place[coded.indices.to_numpy()] if len(words) else place
             self.uses += np.bincount(place, minlength=len(self.uses))
             ids, ends = _gathered(self.ids, self.ends[place], self.ends[place + 1] - self.ends[place])
