@@ -5,6 +5,8 @@ few friends, so their paths are listed and counted.  A popular friend, with many
 path for every pair of them.  Its paths are not listed: handles with the same popular friends see the
 same candidates through them, so those are counted and ranked once for all such handles.  Each handle
 then reads only as far down that ranking as it may have to.
+
+Paths and candidates hold a number for each handle, which is much shorter to shuffle than the handle.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hopgraph.operators.adjacency import handles
 from hopgraph.operators.hops import distinct_arcs
 from hopgraph.session import cut_lineage
 
@@ -27,7 +30,20 @@ def friend_suggestions(edges: DataFrame, k: int = 10, popular_paths: int = POPUL
     ``shared`` counts these friends.  More shared friends rank first, then the lesser handle.  The
     result does not depend on ``popular_paths``, only the work does.
     """
-    arcs = cut_lineage(distinct_arcs(edges).where("name != friend"))
+    named = cut_lineage(distinct_arcs(edges).where("name != friend"))
+    # Numbers rise with the handles, so equally good candidates rank the same by either.
+    numbers = cut_lineage(handles(named).orderBy("name").select("name", F.monotonically_increasing_id().alias("id")))
+    arcs = named.join(numbers, "name").select("friend", F.col("id").alias("from"))
+    arcs = arcs.join(numbers.withColumnRenamed("name", "friend"), "friend").select(F.col("from").alias("name"), F.col("id").alias("friend"))
+    found = _best_candidates(cut_lineage(arcs), k, popular_paths)
+    # The rows of a handle still lie together, so its name is joined first, without a shuffle of them.
+    found = found.withColumnRenamed("name", "id").join(numbers, "id").drop("id")
+    found = found.join(numbers.select(F.col("id").alias("suggestion"), F.col("name").alias("_suggestion")), "suggestion")
+    return found.select("name", "rank", F.col("_suggestion").alias("suggestion"), "shared")
+
+
+def _best_candidates(arcs: DataFrame, k: int, popular_paths: int) -> DataFrame:
+    """:func:`friend_suggestions` on distinct ``arcs`` between numbers."""
     followers = arcs.groupBy(F.col("friend").alias("middle")).agg(F.count(F.lit(1)).alias("followers"))
     friends = arcs.groupBy(F.col("name").alias("middle")).agg(F.count(F.lit(1)).alias("friends"))
     popular = cut_lineage(followers.join(friends, "middle").where(F.col("followers") * F.col("friends") > popular_paths).select("middle"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hopgraph.operators import connections, density, hops, sketches, user_code
+from hopgraph.operators import connections, density, hops, sketches, suggestions, user_code
 
 EDGES = "name string, friend string"
 STATE = "name string, connections array<string>, distance int, status int"
@@ -59,6 +59,16 @@ def test_triangles_are_found_among_numbers_not_handles(spark, monkeypatch):
     assert "string" not in written[-1].schema.simpleString()
 
 
+@pytest.mark.parametrize("popular_paths", [0, 1000])
+def test_candidates_are_counted_as_numbers_not_handles(spark, monkeypatch, popular_paths):
+    written = []
+    monkeypatch.setattr(suggestions, "cut_lineage", lambda df, keep=suggestions.cut_lineage: written.append(df) or keep(df))
+    rows = [("u", "a"), ("u", "b"), ("a", "é"), ("a", "z"), ("a", "Z"), ("b", "z"), ("b", "b"), ("b", None)]
+    found = suggestions.friend_suggestions(spark.createDataFrame(rows, EDGES), 3, popular_paths).collect()
+    assert sorted(map(tuple, found)) == [("u", 1, "z", 2), ("u", 2, "Z", 1), ("u", 3, "é", 1)]
+    assert "string" not in next(df for df in reversed(written) if "circle" not in df.columns).schema.simpleString()
+
+
 def _fold_and_count_keys(rows: pa.Table) -> pa.Table:
     folded = user_code.fold_state_rows(rows)
     return folded.set_column(3, "status", pa.array([folded.num_rows] * folded.num_rows, pa.int32()))
